@@ -140,8 +140,18 @@ def daily_peak_to_average(clean: DataFrame) -> DataFrame:
     )
 
 
+# Readings are summed as decimals with this many places where the sums are ranked, so
+# that equal totals tie exactly whatever order the partial sums are combined in.
+EXACT_SUM = "decimal(38,9)"
+
+
+def exact_sum(col: str) -> Column:
+    """Order-independent sum of a double column, returned as a double."""
+    return F.sum(F.col(col).try_cast(EXACT_SUM)).cast("double")
+
+
 def meter_energy(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("meter_id").agg(F.sum("reading").alias("energy"))
+    return clean.groupBy("meter_id").agg(exact_sum("reading").alias("energy"))
 
 
 def top_consumers(clean: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
@@ -164,7 +174,7 @@ def load_duration_curve(clean: DataFrame) -> DataFrame:
     totals = (
         clean.filter(F.col("station_id").isNotNull())
         .groupBy("station_id", "read_date", "hour")
-        .agg(F.sum("reading").alias("total"))
+        .agg(exact_sum("reading").alias("total"))
     )
     by_station = Window.partitionBy("station_id")
     rank = F.row_number().over(by_station.orderBy(F.desc("total"), "read_date", "hour"))

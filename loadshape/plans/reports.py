@@ -230,3 +230,34 @@ def profile_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Daily shape figures of each stored profile."""
     stored, _ = stored_profiles(tables.activity_profiles(spark, folder))
     return models.profile_peak_hours(stored)
+
+
+def nearest_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored profile closest to each meter's learned profile."""
+    from loadshape.operators.similarity import nearest_activity_profile as nearest
+
+    learned = profiles.learn_profiles(clean_from_folder(spark, folder))
+    stored, _ = stored_profiles(tables.activity_profiles(spark, folder))
+    return nearest(learned, stored)
+
+
+def similar_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """The five meters of the same station with the closest average day shape."""
+    from loadshape.operators.similarity import similar_meters as similar
+
+    return similar(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
+
+
+def profile_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Learned meter profiles grouped into ``k`` typical daily shapes."""
+    from loadshape.operators.similarity import profile_clusters as clusters
+
+    learned = publish(profiles.learn_profiles(clean_from_folder(spark, folder)), fresh_path(spark, "profiles"))
+    return clusters(learned, k)
+
+
+def thermal_parameter_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted thermal response parameters of every real meter."""
+    from loadshape.operators.thermal_fit import thermal_parameter_fit as fit
+
+    return fit(clean_from_folder(spark, folder))
