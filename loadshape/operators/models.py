@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadshape.operators.features import GROUP_KEY, cold, cooling, heating, with_lags
 from loadshape.operators.profiles import activity_load, models_from_lagged
+from loadshape.operators.selection import rank_within
 
 HOURS = 24
 
@@ -28,7 +29,8 @@ def weather_sensitivity(models: DataFrame, registry: DataFrame) -> DataFrame:
     """Mean fitted weather coefficients per registered meter, ranked by cooling within its station.
 
     ``cooling_rank`` is 1 + the number of meters of the station with a
-    strictly larger mean cooling coefficient (ties share a rank).
+    strictly larger mean cooling coefficient (ties share a rank); it is
+    computed without sorting a station in one task (see ``rank_within``).
     """
     fitted = models.filter(F.col("status") == "fit").groupBy("meter_id").agg(
         F.count(F.lit(1)).cast("int").alias("fit_hours"),
@@ -37,10 +39,10 @@ def weather_sensitivity(models: DataFrame, registry: DataFrame) -> DataFrame:
         F.avg("b_cold").alias("mean_cold"),
     )
     joined = fitted.join(registry.select("meter_id", "station_id"), "meter_id", "inner")
-    rank = F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("mean_cooling")))
-    return joined.select(
+    ranked = rank_within(joined, "station_id", "mean_cooling", "cooling_rank")
+    return ranked.select(
         "meter_id", "station_id", "fit_hours", "mean_cooling", "mean_heating", "mean_cold",
-        rank.cast("int").alias("cooling_rank"),
+        F.col("cooling_rank").cast("int").alias("cooling_rank"),
     )
 
 

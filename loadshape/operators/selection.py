@@ -52,3 +52,35 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, ranks: DataFrame,
         )
         prev_width = width
     return state.select(*keys, F.col("_bucket").alias(value))
+
+
+def rank_within(df: DataFrame, group: str, value: str, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1 + the number of rows of the same ``group`` with a strictly larger ``value``.
+
+    Equal values share a rank, like SQL ``rank()`` over ``value`` descending,
+    but no group is sorted in one task: the distinct (group, value) pairs
+    with their row counts are range-sorted over all tasks, running counts
+    are taken inside each sorted partition, and partition and group offsets
+    come from tables with one row per partition and per group.
+    """
+    pairs = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col(group).asc(), F.col(value).desc()]
+    ranked = pairs.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    inside = F.coalesce(
+        F.sum("_c").over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    local = ranked.withColumn("_inside", inside)
+    totals = ranked.groupBy("_pid").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    placed = local.join(offsets, "_pid", "inner").withColumn("_before", F.col("_off") + F.col("_inside"))
+    starts = placed.groupBy(group).agg(F.min("_before").alias("_start")).withColumnRenamed(group, "_g")
+    ranks = placed.join(starts, placed[group].eqNullSafe(starts["_g"]), "inner").select(
+        F.col(group).alias("_g"), F.col(value).alias("_v"), (F.col("_before") - F.col("_start") + 1).alias(name)
+    )
+    cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
+    return df.join(ranks, cond, "inner").drop("_g", "_v")

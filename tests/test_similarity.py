@@ -93,3 +93,18 @@ def test_outage_runs(spark):
         (dt.datetime(2024, 1, 1, 3), dt.datetime(2024, 1, 1, 5), 3),
         (dt.datetime(2024, 1, 2, 0), dt.datetime(2024, 1, 3, 1), 26),
     ]
+
+
+def test_rank_within_matches_sql_rank(spark):
+    from pyspark.sql import Window
+
+    from loadshape.operators.selection import rank_within
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.randint(0, 3), float(rnd.randint(0, 20))) for i in range(400)]
+    rows += [(1000 + i, None, 5.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "id BIGINT, g INT, v DOUBLE").repartition(5)
+    got = {r["id"]: r["rank"] for r in rank_within(df, "g", "v").collect()}
+    want = {r["id"]: r["r"] for r in df.withColumn(
+        "r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))).collect()}
+    assert got == want
