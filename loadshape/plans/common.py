@@ -13,11 +13,21 @@ def clean_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return clean_readings(tables.meter_readings(spark, folder))
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Shuffle rows so each output partition value gets few, evenly sized files.
+
+    The rebalance hint lets adaptive execution split a large value (a busy
+    date) over several tasks and merge small ones, instead of every task
+    writing a small file into every partition folder.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` (an existing target is an error) and read it back."""
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)

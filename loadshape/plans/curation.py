@@ -64,7 +64,7 @@ def merge_files_into(spark: SparkSession, table: str, file_rows: DataFrame) -> D
     kept = touched.join(incoming.select(*KEY), KEY, "left_anti")
     merged = kept.unionByName(incoming.select(*MERGED_COLUMNS)).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "read_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("read_date")
         .parquet(table)
@@ -78,7 +78,8 @@ def merge_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.meter_readings(spark, folder)
     table = fresh_path(spark, "merged-readings")
     feed = clean_readings(raw).select(*KEY, "reading", "temperature").withColumn("source", F.lit("feed"))
-    feed.select(*MERGED_COLUMNS).write.mode("errorifexists").partitionBy("read_date").parquet(table)
+    feed.select(*MERGED_COLUMNS).hint("rebalance", "read_date").write.mode("errorifexists").partitionBy(
+        "read_date").parquet(table)
     file_rows, quarantine = ingest_reading_lines(tables.reading_lines(spark, folder))
     quarantine.write.mode("errorifexists").parquet(fresh_path(spark, "line-quarantine"))
     merge_files_into(spark, table, file_rows)

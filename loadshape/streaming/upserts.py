@@ -57,7 +57,7 @@ def upsert_latest(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame
         merged = latest_per_slot(touched.unionByName(rows.select(*CURATED_COLUMNS)))
     merged = merged.select(*CURATED_COLUMNS).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "read_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("read_date")
         .parquet(table)
