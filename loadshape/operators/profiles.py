@@ -18,7 +18,7 @@ partitioning, so the chain shuffles the readings once after de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshape.functions.solve import SINGULAR_TOLERANCE
@@ -32,7 +32,7 @@ from loadshape.operators.features import (
     heating,
     with_lags,
 )
-from loadshape.operators.regression import ols_intercept, ols_moments, ols_solve
+from loadshape.operators.regression import ols_intercept, ols_moment_columns, ols_moments, ols_solve
 
 MIN_READINGS = 10
 COEFFICIENTS = ["intercept", "b_lag1", "b_lag2", "b_lag3", "b_cooling", "b_heating", "b_cold"]
@@ -50,33 +50,64 @@ def model_table(clean: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
     return models_from_lagged(with_lags(clean), tol)
 
 
-def models_from_lagged(lagged: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
-    """:func:`model_table` over rows that already carry ``lag1..lag3`` (see ``with_lags``)."""
+def _design_terms():
     design = F.col("lag3").isNotNull()
     t = F.col("temperature")
     xs = [F.when(design, F.col(c)) for c in ("lag1", "lag2", "lag3")]
     xs += [F.when(design, f(t)) for f in (cooling, heating, cold)]
-    y = F.when(design, F.col("reading"))
-    moments = lagged.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n"), *ols_moments(y, xs))
-    p = len(xs)
-    raw = [f"_b{i}" for i in range(p)]
-    solved = ols_solve(moments, p, raw, tol)
-    status = (
+    return F.when(design, F.col("reading")), xs
+
+
+def _status() -> Column:
+    return (
         F.when(F.col("n") < MIN_READINGS, F.lit("too_short"))
         .when(F.col("_singular"), F.lit("singular"))
         .otherwise(F.lit("fit"))
     )
-    fitted = status == "fit"
+
+
+def _coefficient_columns(raw: list[str]) -> list[Column]:
+    fitted = F.col("status") == "fit"
     values = [ols_intercept(raw)] + [F.col(c) for c in raw]
+    return [F.when(fitted, v).otherwise(F.lit(0.0)).alias(name) for name, v in zip(COEFFICIENTS, values)]
+
+
+def models_from_lagged(lagged: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
+    """:func:`model_table` over rows that already carry ``lag1..lag3`` (see ``with_lags``)."""
+    y, xs = _design_terms()
+    moments = lagged.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n"), *ols_moments(y, xs))
+    p = len(xs)
+    raw = [f"_b{i}" for i in range(p)]
+    solved = ols_solve(moments, p, raw, tol).withColumn("status", _status())
     return solved.select(
         *GROUP_KEY,
         F.col("n").cast("long").alias("n"),
         F.col("_n").cast("long").alias("n_design"),
-        *[F.when(fitted, v).otherwise(F.lit(0.0)).alias(name) for name, v in zip(COEFFICIENTS, values)],
-        status.alias("status"),
+        *_coefficient_columns(raw),
+        "status",
     )
 
 
+def readings_with_models(clean: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
+    """Every clean row with its (meter_id, hour) model: the clean columns, the seven
+    coefficients (0 unless fitted) and ``status``.
+
+    The moments are whole-group window aggregates over the lag window's own
+    partitioning, so the rows are shuffled once and never joined back to
+    their models; the small system is solved on every row in generated code.
+    """
+    lagged = with_lags(clean)
+    y, xs = _design_terms()
+    whole = Window.partitionBy(*GROUP_KEY)
+    moments = {name: e.over(whole) for name, e in ols_moment_columns(y, xs).items()}
+    moments["n"] = F.count(F.lit(1)).over(whole)
+    with_moments = lagged.withColumns(moments)
+    p = len(xs)
+    raw = [f"_b{i}" for i in range(p)]
+    solved = ols_solve(with_moments, p, raw, tol).withColumn("status", _status())
+    return solved.select(*clean.columns, *_coefficient_columns(raw), "status")
+
+
 def fit_hourly_models(clean: DataFrame) -> DataFrame:
     """Fitted models only: one row per group with >= 10 readings and independent columns.
 
@@ -112,15 +143,9 @@ def activity_load(clean: DataFrame, models: DataFrame | None = None) -> DataFram
     """Every clean row with ``activity = reading - weather share``; may be negative.
 
     Keeps the clean columns and adds the model columns. Without ``models``,
-    they are fitted here from the same rows; the readings are then joined to
-    the models straight out of the lag window, so both sides of the join
-    share the window's partitioning and the join adds no shuffle.
+    they are fitted here from the same rows (see :func:`readings_with_models`).
     """
-    if models is None:
-        lagged = with_lags(clean)
-        models = models_from_lagged(lagged)
-        clean = lagged.drop("lag1", "lag2", "lag3")
-    attached = attach_models(clean, models)
+    attached = readings_with_models(clean) if models is None else attach_models(clean, models)
     return attached.withColumn("activity", F.col("reading") - weather_share())
 
 

@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 from loadshape.functions.solve import SINGULAR_TOLERANCE, solve_covariance_system
 
 
-def ols_moments(y: Column, xs: list[Column]) -> list[Column]:
-    """Aggregate expressions of the moments a least-squares fit needs (rows with a null are skipped)."""
+def ols_moment_columns(y: Column, xs: list[Column]) -> dict[str, Column]:
+    """Aggregate expressions (by name) of the moments a least-squares fit needs.
+
+    Rows where ``y`` or a feature is null are skipped by each aggregate.
+    """
     p = len(xs)
-    out = [F.count(y).alias("_n"), F.avg(y).alias("_my")]
-    out += [F.avg(xs[i]).alias(f"_mx{i}") for i in range(p)]
-    out += [F.avg(xs[i] * xs[i]).alias(f"_sx{i}") for i in range(p)]
-    out += [F.covar_pop(xs[i], y).alias(f"_cy{i}") for i in range(p)]
-    out += [F.covar_pop(xs[i], xs[j]).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)]
+    out = {"_n": F.count(y), "_my": F.avg(y)}
+    out.update({f"_mx{i}": F.avg(xs[i]) for i in range(p)})
+    out.update({f"_sx{i}": F.avg(xs[i] * xs[i]) for i in range(p)})
+    out.update({f"_cy{i}": F.covar_pop(xs[i], y) for i in range(p)})
+    out.update({f"_c{i}_{j}": F.covar_pop(xs[i], xs[j]) for i in range(p) for j in range(i, p)})
     return out
 
 
+def ols_moments(y: Column, xs: list[Column]) -> list[Column]:
+    """The moment aggregates of :func:`ols_moment_columns`, aliased for ``groupBy().agg``."""
+    return [e.alias(n) for n, e in ols_moment_columns(y, xs).items()]
+
+
 def ols_solve(df: DataFrame, p: int, coef_names: list[str], tol: float = SINGULAR_TOLERANCE) -> DataFrame:
     """Add the solved coefficients and ``_singular`` to a frame of moment columns."""
     matrix = [[F.col(f"_c{min(i, j)}_{max(i, j)}") for j in range(p)] for i in range(p)]
