@@ -27,27 +27,36 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(valid_reading_row())
 
 
-def latest_per_slot(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+def latest_per_slot(rows: DataFrame, key: list[str] | None = None, payload: list[str] | None = None) -> DataFrame:
     """Keep, per key, the row with the latest ``received_at`` (ties: larger reading).
 
-    ``rows`` must carry the key columns and all of ``received_at, reading,
-    temperature, station_id, flag``. The result has the key columns followed
-    by those payload columns.
+    ``payload`` lists the columns carried with the winner, ``received_at``
+    and ``reading`` first (they decide the winner); by default all of
+    ``received_at, reading, temperature, station_id, flag``. The result has
+    the key columns followed by the payload columns.
     """
     key = key or SLOT_KEY
-    winner = F.max(F.struct(*[F.col(c) for c in PAYLOAD])).alias("w")
-    return rows.groupBy(*key).agg(winner).select(*key, *[F.col(f"w.{c}").alias(c) for c in PAYLOAD])
+    payload = payload or PAYLOAD
+    winner = F.max(F.struct(*[F.col(c) for c in payload])).alias("w")
+    return rows.groupBy(*key).agg(winner).select(*key, *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+CLEAN_COLUMNS = ["reading", "temperature", "station_id", "flag", "received_at"]
+
+
+def clean_readings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One trusted row per (meter_id, read_date, hour): the clean rows of the feed.
 
-    Columns: meter_id, read_date, hour, reading, temperature, station_id, flag, received_at.
+    Columns: meter_id, read_date, hour and ``columns`` (default reading,
+    temperature, station_id, flag, received_at). Asking only for the columns
+    a report needs keeps the others out of the scan and the shuffle; the
+    winner is decided by ``received_at`` and then ``reading`` either way.
     """
-    latest = latest_per_slot(valid_rows(raw))
-    return latest.select(
-        "meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"
-    )
+    columns = columns or CLEAN_COLUMNS
+    extra = [c for c in columns if c not in ("received_at", "reading")]
+    payload = ["received_at", "reading"] + extra
+    latest = latest_per_slot(valid_rows(raw), payload=payload)
+    return latest.select("meter_id", "read_date", "hour", *columns)
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:

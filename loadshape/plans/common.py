@@ -8,9 +8,14 @@ from loadshape.operators.cleaning import clean_readings
 from loadshape.sources import tables
 
 
-def clean_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean rows of ``meter_readings`` in ``folder``."""
-    return clean_readings(tables.meter_readings(spark, folder))
+# Clean columns of most reports; reports that need the station or the flag ask for them.
+READING_COLUMNS = ["reading", "temperature"]
+STATION_COLUMNS = ["reading", "temperature", "station_id"]
+
+
+def clean_from_folder(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean rows of ``meter_readings`` in ``folder`` with ``columns`` (default reading, temperature)."""
+    return clean_readings(tables.meter_readings(spark, folder), columns or READING_COLUMNS)
 
 
 def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:

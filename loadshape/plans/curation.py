@@ -77,7 +77,7 @@ def merge_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     the second merge must leave the table unchanged)."""
     raw = tables.meter_readings(spark, folder)
     table = fresh_path(spark, "merged-readings")
-    feed = clean_readings(raw).select(*KEY, "reading", "temperature").withColumn("source", F.lit("feed"))
+    feed = clean_readings(raw, ["reading", "temperature"]).select(*KEY, "reading", "temperature").withColumn("source", F.lit("feed"))
     feed.select(*MERGED_COLUMNS).hint("rebalance", "read_date").write.mode("errorifexists").partitionBy(
         "read_date").parquet(table)
     file_rows, quarantine = ingest_reading_lines(tables.reading_lines(spark, folder))

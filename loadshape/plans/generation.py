@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadshape.operators import profiles as learning_ops
 from loadshape.operators import synthesis
 from loadshape.operators.cleaning import clean_readings
-from loadshape.plans.common import publish
+from loadshape.plans.common import READING_COLUMNS, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles, read_temperature_trace, select_trace
@@ -156,7 +156,7 @@ def grow_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Learn profiles from the feed, publish them, and generate a week for as many new meters as
     the registry holds from the learned profiles and the first trace."""
     raw = tables.meter_readings(spark, folder)
-    learned = publish(learning_ops.learn_profiles(clean_readings(raw)), fresh_path(spark, "profiles"))
+    learned = publish(learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS)), fresh_path(spark, "profiles"))
     n_meters = max(1, tables.meter_registry(spark, folder).count())
     return generate_series_to(
         spark, learned, tables.temperature_traces(spark, folder), fresh_path(spark, "series"),
@@ -232,7 +232,7 @@ def read_temperature_trace_job(spark: SparkSession, folder: str) -> DataFrame:
 def export_profiles_text(spark: SparkSession, folder: str) -> DataFrame:
     """Learn profiles from the feed and write them as pipe-separated text lines."""
     raw = tables.meter_readings(spark, folder)
-    learned = learning_ops.learn_profiles(clean_readings(raw))
+    learned = learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS))
     target = fresh_path(spark, "profiles-text")
     write_lines(profile_lines(learned), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
@@ -240,7 +240,7 @@ def export_profiles_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_series_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean feed as series text lines."""
-    clean = clean_readings(tables.meter_readings(spark, folder))
+    clean = clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS)
     target = fresh_path(spark, "series-text")
     write_lines(series_lines(clean), target)
     return spark.read.text(target).withColumnRenamed("value", "line")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadshape.operators import features, profiles
 from loadshape.operators.cleaning import clean_readings
-from loadshape.plans.common import clean_from_folder, publish
+from loadshape.plans.common import READING_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 
@@ -68,7 +68,7 @@ def assemble_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def learn_profiles_to(spark: SparkSession, readings_path: str, target: str) -> DataFrame:
     """Learn profiles from the feed at ``readings_path`` and publish them at ``target``."""
     raw = tables.read_table(spark, readings_path, "meter_readings")
-    return publish(profiles.learn_profiles(clean_readings(raw)), target)
+    return publish(profiles.learn_profiles(clean_readings(raw, READING_COLUMNS)), target)
 
 
 def learn_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def refresh_profiles(
     """
     changed = raw.filter(F.col("received_at") > F.lit(cutoff)).select("meter_id").distinct()
     changed_raw = raw.join(changed, "meter_id", "left_semi")
-    fresh = profiles.learn_profiles(clean_readings(changed_raw))
+    fresh = profiles.learn_profiles(clean_readings(changed_raw, READING_COLUMNS))
     kept = previous.join(changed, "meter_id", "left_anti")
     refreshed = publish(kept.unionByName(fresh), target)
     mark = raw.agg(F.max("received_at").alias("high_water_mark"))
@@ -108,7 +108,7 @@ def incremental_learn_profiles(spark: SparkSession, folder: str, cutoff: dt.date
     """Learn profiles from rows received up to ``cutoff``, then refresh them with the rest."""
     raw = tables.meter_readings(spark, folder)
     first_load = raw.filter(F.col("received_at") <= F.lit(cutoff))
-    previous = publish(profiles.learn_profiles(clean_readings(first_load)), fresh_path(spark, "profiles"))
+    previous = publish(profiles.learn_profiles(clean_readings(first_load, READING_COLUMNS)), fresh_path(spark, "profiles"))
     return refresh_profiles(
         spark, raw, previous, cutoff, fresh_path(spark, "profiles"), fresh_path(spark, "profiles-mark")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadshape.operators import energy, models, profiles, quality
-from loadshape.plans.common import clean_from_folder, publish
+from loadshape.plans.common import STATION_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles as stored_profiles
@@ -30,12 +30,12 @@ def monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load per station and hour."""
-    return energy.station_hourly_load(clean_from_folder(spark, folder))
+    return energy.station_hourly_load(clean_from_folder(spark, folder, STATION_COLUMNS))
 
 
 def station_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 24-hour load shape per station for weekdays and weekends."""
-    return energy.station_load_profile(clean_from_folder(spark, folder))
+    return energy.station_load_profile(clean_from_folder(spark, folder, STATION_COLUMNS))
 
 
 def degree_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def degree_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_response_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Mean load by climate zone, hour and temperature bin."""
-    return energy.temperature_response_curve(clean_from_folder(spark, folder), tables.weather_stations(spark, folder))
+    return energy.temperature_response_curve(clean_from_folder(spark, folder, STATION_COLUMNS), tables.weather_stations(spark, folder))
 
 
 def meter_temperature_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,12 +65,12 @@ def top_consumers(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_duration_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Load duration curve of each station."""
-    return energy.load_duration_curve(clean_from_folder(spark, folder))
+    return energy.load_duration_curve(clean_from_folder(spark, folder, STATION_COLUMNS))
 
 
 def energy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Energy by zone, station and month with subtotals."""
-    return energy.energy_rollup(clean_from_folder(spark, folder), tables.weather_stations(spark, folder))
+    return energy.energy_rollup(clean_from_folder(spark, folder, STATION_COLUMNS), tables.weather_stations(spark, folder))
 
 
 def tariff_premise_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def lag_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_station_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate load percentiles per station and hour."""
-    return energy.approx_station_quantiles(clean_from_folder(spark, folder))
+    return energy.approx_station_quantiles(clean_from_folder(spark, folder, STATION_COLUMNS))
 
 
 def approx_distinct_meters(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def temperature_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimated_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of estimated readings per meter and month."""
-    return energy.estimated_share(clean_from_folder(spark, folder))
+    return energy.estimated_share(clean_from_folder(spark, folder, ["reading", "flag"]))
 
 
 def daily_mean_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +142,7 @@ def weather_normalized_daily_energy(spark: SparkSession, folder: str) -> DataFra
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings with registry and station attributes, published partitioned by date."""
     df = energy.enriched_readings(
-        clean_from_folder(spark, folder), tables.meter_registry(spark, folder), tables.weather_stations(spark, folder)
+        clean_from_folder(spark, folder, STATION_COLUMNS), tables.meter_registry(spark, folder), tables.weather_stations(spark, folder)
     )
     return publish(df, fresh_path(spark, "enriched_readings"), partition_by=["read_date"])
 
