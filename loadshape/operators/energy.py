@@ -386,3 +386,33 @@ def enriched_readings(clean: DataFrame, registry: DataFrame, stations: DataFrame
     )
 
 
+
+
+def feeder_peak_load_factor(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per distribution feeder and day: the hour of the feeder's peak total load and the load factor.
+
+    The feeder of a meter comes from the registry (unregistered meters are
+    left out). Hourly totals are exact decimal sums, so equal totals tie
+    exactly; the earliest hour wins a tie. ``load_factor`` is the day's mean
+    hourly total over the peak, null when the peak is not positive.
+    """
+    feeders = registry.select("meter_id", "feeder")
+    hourly = clean.join(feeders, "meter_id", "inner").groupBy("feeder", "read_date", "hour").agg(
+        exact_sum("reading").alias("total"), F.count(F.lit(1)).cast("long").alias("meters")
+    )
+    days = hourly.groupBy("feeder", "read_date").agg(
+        F.max(F.struct(F.col("total"), (-F.col("hour")).alias("neg_hour"), F.col("meters"))).alias("_peak"),
+        F.sum("total").alias("day_energy"),
+        F.count(F.lit(1)).cast("int").alias("hours"),
+    )
+    peak = F.col("_peak.total")
+    return days.select(
+        "feeder",
+        "read_date",
+        (-F.col("_peak.neg_hour")).cast("int").alias("peak_hour"),
+        peak.alias("peak_total"),
+        F.col("_peak.meters").alias("peak_meters"),
+        "day_energy",
+        "hours",
+        F.when(peak > 0, F.col("day_energy") / F.lit(HOURS) / peak).alias("load_factor"),
+    )

@@ -349,6 +349,17 @@ SELECT f.meter_id, count(*) AS rows, count(*) - any_value(d.n) AS exact_repeats,
        count(*) FILTER (WHERE h > 24) AS late
 FROM f JOIN d USING (meter_id) JOIN k USING (meter_id) GROUP BY f.meter_id"""
 
+FEEDER_PEAK_LOAD_FACTOR_SQL = _with_clean("""
+, hourly AS (
+    SELECT r.feeder, c.read_date, c.hour, CAST(sum(CAST(c.reading AS DECIMAL(38, 9))) AS DOUBLE) AS total,
+           count(*) AS meters
+    FROM clean c JOIN meter_registry r USING (meter_id) GROUP BY 1, 2, 3
+)
+SELECT feeder, read_date, CAST(arg_max(hour, (total, -hour)) AS INTEGER) AS peak_hour, max(total) AS peak_total,
+       arg_max(meters, (total, -hour)) AS peak_meters, sum(total) AS day_energy, CAST(count(*) AS INTEGER) AS hours,
+       CASE WHEN max(total) > 0 THEN sum(total) / 24 / max(total) END AS load_factor
+FROM hourly GROUP BY 1, 2""")
+
 ORACLES = {
     "curate_readings": CURATE_READINGS_SQL,
     "degree_features": DEGREE_FEATURES_SQL,
@@ -390,4 +401,5 @@ ORACLES = {
     "read_temperature_trace": READ_TEMPERATURE_TRACE_SQL,
     "thermal_load": THERMAL_LOAD_SQL,
     "reading_quality_report": READING_QUALITY_REPORT_SQL,
+    "feeder_peak_load_factor": FEEDER_PEAK_LOAD_FACTOR_SQL,
 }

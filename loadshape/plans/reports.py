@@ -261,3 +261,8 @@ def thermal_parameter_fit(spark: SparkSession, folder: str) -> DataFrame:
     from loadshape.operators.thermal_fit import thermal_parameter_fit as fit
 
     return fit(clean_from_folder(spark, folder))
+
+
+def feeder_peak_load_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily peak hour, peak total and load factor of every distribution feeder."""
+    return energy.feeder_peak_load_factor(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
