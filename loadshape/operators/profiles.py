@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from loadshape.functions.solve import SINGULAR_TOLERANCE
 from loadshape.operators.features import (
     DEGREE_COLUMNS,
-    FEATURES,
     GROUP_KEY,
     cold,
     cooling,
