@@ -133,3 +133,15 @@ def test_bad_parameters_fail_clearly(inputs):
         run(inputs, n_meters=0)
     with pytest.raises(ValueError, match="ratio"):
         run(inputs, ratio=-1.0)
+
+
+def test_dense_index_numbers_rows_in_order_across_partitions(spark):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ids = list(range(0, 3000, 3))
+        df = spark.createDataFrame([(i,) for i in reversed(ids)], "profile_id BIGINT").repartition(7)
+        got = sorted((r["profile_id"], r["idx"]) for r in synthesis.dense_index(df, "profile_id").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert got == [(pid, pos) for pos, pid in enumerate(ids)]
