@@ -12,6 +12,7 @@ from loadshape.llm.byte_pairs import encode_documents
 from loadshape.llm.conversations import format_conversations
 from loadshape.llm.decontamination import find_leaks
 from loadshape.llm.exact_copies import exact_copies
+from loadshape.llm.hidden_markov import score_documents
 from loadshape.llm.near_copies import near_copies
 from loadshape.llm.personal_data import find_personal_data
 from loadshape.llm.secret_scan import find_secrets
@@ -116,3 +117,10 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def near_copied_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near duplicates and whether it stays."""
     return near_copies(table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out from learning."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    scored = score_documents(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
