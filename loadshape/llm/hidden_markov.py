@@ -31,7 +31,7 @@ OWN, ENDINGS = 30_000, 256
 #: Words whose counts every task knows; those of the others are joined.
 FREQUENT = 500_000
 #: Short documents from which the first model is guessed, before the passes over the whole corpus.
-START_DOCUMENTS, START_BYTES, START_PASSES = 300, 8_000, 25
+START_DOCUMENTS, START_WORDS, START_PASSES = 300, 1_000, 25
 #: Training takes longer texts in stretches of so many words, about so many words at a time.
 STRETCH, TOGETHER = 1_000, 400_000
 #: Words that an emission distribution is smoothed with, drawn from the whole corpus.
@@ -236,57 +236,69 @@ def first_model(codes: list[np.ndarray], lexicon: Lexicon, overall: np.ndarray)
     return model
 
 
-def improve(texts: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarray) -> Model:
-    """One pass of Baum-Welch over all texts."""
+def code_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each text as places in the lexicon, with the hashes of its words outside the frequent ones."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, frequent = Codes(lexicon), len(lexicon.hashes)
+        for batch in batches:
+            own, rare = [], []
+            for text in batch["text"]:
+                words = words_of(text.as_py())
+                own.append(codes.of(words))
+                rare.append([signed(xxhash.xxh3_64_intdigest(words[i])) for i in (own[-1] >= frequent).nonzero()[0]])
+            ends = pa.array(np.cumsum([0, *map(len, own)]), pa.int32())
+            coded = pa.ListArray.from_arrays(ends, np.concatenate(own) if own else np.zeros(0, np.int32))
+            columns = [batch["doc_id"], batch["training"], coded, pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "training", "codes", "rare"])
+
+    return texts.mapInArrow(code, "doc_id bigint, training boolean, codes array<int>, rare array<bigint>")
+
+
+def improve(coded: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarray) -> Model:
+    """One pass of Baum-Welch over all coded texts."""
+    names = [f"s{s}" for s in range(STATES)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codes(lexicon)
         total = np.zeros((len(model.emits) + STATES + 1, STATES))
-        texts = (codes.of(words_of(text.as_py())) for batch in batches for text in batch["text"])
+        texts = (codes.values.to_numpy() for batch in batches for codes in batch["codes"])
         for own, lengths in stretches(texts):
             total += model.expected_counts(lexicon.symbols[own], lengths)
         rows = total.any(1).nonzero()[0]
         columns = [pa.array(rows, pa.int32()), *(pa.array(total[rows, s]) for s in range(STATES))]
-        yield pa.RecordBatch.from_arrays(columns, ["item", *(f"s{s}" for s in range(STATES))])
+        yield pa.RecordBatch.from_arrays(columns, ["item", *names])
 
-    names = [f"s{s}" for s in range(STATES)]
-    sums = texts.mapInArrow(expect, "item int, " + ", ".join(f"{s} double" for s in names))
+    sums = coded.select("codes").mapInArrow(expect, "item int, " + ", ".join(f"{s} double" for s in names))
     rows = sums.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toPandas()
     counts = np.zeros((len(model.emits) + STATES + 1, STATES))
     counts[rows["item"].to_numpy(int)] = rows[names].to_numpy(float)
     return model.improved(counts, overall)
 
 
-SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
+SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def score_texts(texts: DataFrame, model: Model, lexicon: Lexicon) -> DataFrame:
-    """Score whole texts as if words outside the frequent ones were unseen, and list those words."""
+def score_texts(coded: DataFrame, model: Model, lexicon: Lexicon) -> DataFrame:
+    """Score whole texts as if all words outside the frequent ones were unseen."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, frequent = Codes(lexicon), len(lexicon.hashes)
         for batch in batches:
-            own, rare = [], []
-            for text in batch["text"]:
-                words = words_of(text.as_py())
-                own.append(codes.of(words))
-                rare.append([signed(xxhash.xxh3_64_intdigest(words[i])) for i in (own[-1] >= frequent).nonzero()[0]])
-            lengths = np.fromiter(map(len, own), np.int64, len(own))
-            flat = np.concatenate(own) if own else np.zeros(0, np.int32)
-            firsts = np.cumsum(lengths) - lengths
-            add = lambda values: np.add.reduceat(values, firsts) if len(own) else np.zeros(0)
-            likelihood = model.walk(lexicon.symbols[flat], lengths)[0]
+            if not len(batch):
+                continue
+            flat, lengths = batch["codes"].flatten().to_numpy(), batch["codes"].value_lengths().to_numpy()
+            firsts = np.cumsum(lengths, dtype=np.int64) - lengths
+            add = lambda values: np.add.reduceat(values, firsts)
+            likelihood = model.walk(lexicon.symbols[flat], lengths.astype(np.int64))[0]
             columns = [
                 batch["doc_id"],
-                pa.array(lengths),
-                pa.array(lengths - np.fromiter(map(len, rare), np.int64, len(own))),
+                pa.array(lengths, pa.int64()),
+                pa.array(add((flat < len(lexicon.hashes)).astype(np.int64))),
                 pa.array(add(lexicon.base[flat])),
                 pa.array(likelihood + add(lexicon.inner[flat])),
-                pa.array(rare, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return texts.mapInArrow(score, SCORES)
+    return coded.select("doc_id", "codes").mapInArrow(score, SCORES)
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -302,26 +314,34 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that the training documents have), ``train_tokens``,
     ``base_score`` and ``score``.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    learned = docs.where(training).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), training.alias("training")
+    )
     counts = stored(
-        learned.select("text")
+        texts.where("training")
+        .select("text")
         .mapInArrow(count_words, "word bigint, ending int, n bigint")
         .groupBy("word")
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")),
         "word-counts",
     )
     lexicon, overall, gains, tokens = describe_words(counts)
-    short = learned.where(F.octet_length("text") <= START_BYTES)
-    start = short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS).collect()
-    codes = Codes(lexicon)
-    model = first_model([codes.of(words_of(row.text)) for row in start], lexicon, overall)
+    coded = stored(code_texts(texts, lexicon), "coded-texts")
+    learned = coded.where("training")
+    start = (
+        learned.where(F.size("codes") <= START_WORDS)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .select("codes")
+        .limit(START_DOCUMENTS)
+        .collect()
+    )
+    model = first_model([np.array(row.codes, np.int32) for row in start], lexicon, overall)
     for _ in range(PASSES if tokens else 0):
-        model = improve(learned.select("text"), model, lexicon, overall)
+        model = improve(learned, model, lexicon, overall)
 
-    scored = stored(score_texts(texts, model, lexicon), "text-scores")
+    scored = score_texts(coded, model, lexicon)
     rare = (
-        scored.select("doc_id", F.explode("rare").alias("word"))
+        coded.select("doc_id", F.explode("rare").alias("word"))
         .join(gains, "word")
         .groupBy("doc_id")
         .agg(F.count("*").alias("known"), F.sum("base_gain").alias("base_gain"), F.sum("gain").alias("gain"))
