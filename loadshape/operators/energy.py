@@ -146,8 +146,13 @@ EXACT_SUM = "decimal(38,9)"
 
 
 def exact_sum(col: str) -> Column:
-    """Order-independent sum of a double column, returned as a double."""
-    return F.sum(F.col(col).try_cast(EXACT_SUM)).cast("double")
+    """Order-independent sum of a double column, returned as a double.
+
+    Values too large for the decimal type are added as doubles, so none leaves the total.
+    """
+    exact = F.col(col).try_cast(EXACT_SUM)
+    beyond = F.sum(F.when(exact.isNull(), F.col(col)))
+    return F.coalesce(F.sum(exact).cast("double") + beyond, F.sum(exact).cast("double"), beyond)
 
 
 def meter_energy(clean: DataFrame) -> DataFrame:

@@ -47,33 +47,3 @@ def ols_solve(df: DataFrame, p: int, coef_names: list[str], tol: float = SINGULA
 def ols_intercept(coef_names: list[str]) -> Column:
     """Intercept from the solved coefficients and the means: mean(y) - sum(b_i * mean(x_i))."""
     return F.col("_my") - sum((F.col(c) * F.col(f"_mx{i}") for i, c in enumerate(coef_names)), F.lit(0.0))
-
-
-def fit_grouped_ols(
-    df: DataFrame,
-    key: list[str],
-    target: str,
-    features: list[str],
-    names: list[str] | None = None,
-    tol: float = SINGULAR_TOLERANCE,
-) -> DataFrame:
-    """Fit ``target ~ 1 + features`` by least squares for every group of ``key``.
-
-    Returns the key, ``n_obs`` (rows used), ``intercept``, one coefficient per
-    feature (named by ``names``) and ``singular``: true when the design
-    columns, intercept included, are linearly dependent. Coefficients of a
-    singular group are null.
-    """
-    names = names or [f"b_{f}" for f in features]
-    p = len(features)
-    moments = df.groupBy(*key).agg(*ols_moments(F.col(target), [F.col(f) for f in features]))
-    raw = [f"_b{i}" for i in range(p)]
-    solved = ols_solve(moments, p, raw, tol)
-    singular = F.col("_singular") | (F.col("_n") < p + 1)
-    return solved.select(
-        *key,
-        F.col("_n").cast("long").alias("n_obs"),
-        F.when(~singular, ols_intercept(raw)).alias("intercept"),
-        *[F.when(~singular, F.col(raw[i])).alias(names[i]) for i in range(p)],
-        singular.alias("singular"),
-    )

@@ -62,7 +62,11 @@ def rank_within(df: DataFrame, group: str, value: str, name: str = "rank") -> Da
     with their row counts are range-sorted over all tasks, running counts
     are taken inside each sorted partition, and partition and group offsets
     come from tables with one row per partition and per group.
+
+    The rows are checkpointed first, so that values are computed once, and ranks are joined to
+    them by the values' text, which tells any two doubles apart.
     """
+    df = df.checkpoint()
     pairs = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(group).asc(), F.col(value).desc()]
     ranked = pairs.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
@@ -80,7 +84,7 @@ def rank_within(df: DataFrame, group: str, value: str, name: str = "rank") -> Da
     placed = local.join(offsets, "_pid", "inner").withColumn("_before", F.col("_off") + F.col("_inside"))
     starts = placed.groupBy(group).agg(F.min("_before").alias("_start")).withColumnRenamed(group, "_g")
     ranks = placed.join(starts, placed[group].eqNullSafe(starts["_g"]), "inner").select(
-        F.col(group).alias("_g"), F.col(value).alias("_v"), (F.col("_before") - F.col("_start") + 1).alias(name)
+        F.col(group).alias("_g"), F.col(value).cast("string").alias("_v"), (F.col("_before") - F.col("_start") + 1).alias(name)
     )
-    cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
+    cond = df[group].eqNullSafe(ranks["_g"]) & df[value].cast("string").eqNullSafe(ranks["_v"])
     return df.join(ranks, cond, "inner").drop("_g", "_v")

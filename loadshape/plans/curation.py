@@ -10,6 +10,7 @@ from loadshape.plans.common import publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.files import ingest_reading_lines
+from loadshape.sources.versions import read_dates, replace_dates
 
 CURATED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"]
 MERGED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "source"]
@@ -49,27 +50,21 @@ def latest_file_rows(file_rows: DataFrame) -> DataFrame:
 
 
 def merge_files_into(spark: SparkSession, table: str, file_rows: DataFrame) -> DataFrame:
-    """Upsert file readings into the merged table at ``table`` (partitioned by read_date), in place.
+    """Upsert file readings into the merged table at ``table``.
 
-    Only the date partitions the files touch are rewritten. Within them, a
-    key with a file row takes the file's reading and temperature and
-    ``source = 'file'``; other keys stay. The merged partitions are
-    checkpointed before the table is overwritten, since they are read from
-    it. Merging the same files again changes nothing.
+    Only the dates the files touch get a new version, which a commit record then makes
+    current. Within them, a key with a file row takes the file's reading and temperature and
+    ``source = 'file'``; other keys stay. Merging the same files again changes nothing, and a
+    merge that stops midway leaves the table as it was.
     """
     incoming = latest_file_rows(file_rows).withColumn("source", F.lit("file"))
-    current = spark.read.parquet(table)
-    dates = incoming.select("read_date").distinct()
-    touched = current.join(dates, "read_date", "left_semi").select(*MERGED_COLUMNS)
-    kept = touched.join(incoming.select(*KEY), KEY, "left_anti")
-    merged = kept.unionByName(incoming.select(*MERGED_COLUMNS)).checkpoint()
-    (
-        merged.hint("rebalance", "read_date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date")
-        .parquet(table)
-    )
-    return spark.read.parquet(table).select(*MERGED_COLUMNS)
+    merged = incoming.select(*MERGED_COLUMNS)
+    touched = read_dates(spark, table, incoming)
+    if touched is not None:
+        kept = touched.select(*MERGED_COLUMNS).join(incoming.select(*KEY), KEY, "left_anti")
+        merged = kept.unionByName(merged)
+    replace_dates(merged, table)
+    return read_dates(spark, table).select(*MERGED_COLUMNS)
 
 
 def merge_reading_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +73,7 @@ def merge_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.meter_readings(spark, folder)
     table = fresh_path(spark, "merged-readings")
     feed = clean_readings(raw, ["reading", "temperature"]).select(*KEY, "reading", "temperature").withColumn("source", F.lit("feed"))
-    feed.select(*MERGED_COLUMNS).hint("rebalance", "read_date").write.mode("errorifexists").partitionBy(
-        "read_date").parquet(table)
+    replace_dates(feed.select(*MERGED_COLUMNS), table)
     file_rows, quarantine = ingest_reading_lines(tables.reading_lines(spark, folder))
     quarantine.write.mode("errorifexists").parquet(fresh_path(spark, "line-quarantine"))
     merge_files_into(spark, table, file_rows)

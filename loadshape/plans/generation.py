@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.operators import profiles as learning_ops
@@ -15,6 +16,7 @@ from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles, read_temperature_trace, select_trace
 from loadshape.sources.text import profile_lines, series_lines, write_lines
+from loadshape.sources.versions import try_read
 
 # Default horizon of the generation jobs: one week from Monday 26 February 2024,
 # crossing the leap day, peaks sharpened by half, fixed seed.
@@ -25,6 +27,8 @@ SEED = 42
 # New meters per stored profile in the default runs, so the output grows with the profile table.
 METERS_PER_PROFILE = 50
 
+BLOCK_RECORD = "first BIGINT, meters BIGINT, folder STRING, arguments STRING"
+
 
 def trace_seed(traces: DataFrame, trace_id: int | None = None) -> tuple[DataFrame, int]:
     """The chosen trace as ``pos, base_temperature`` rows and its length (validated)."""
@@ -90,46 +94,46 @@ def generate_blocks(
 ) -> DataFrame:
     """Generate the series in blocks of ``block_size`` meters; resumable after a stop.
 
-    Block b covers meters ``b*block_size`` up to the next block. Each block
-    is written under ``target/blocks/block=<b>`` (overwriting any partial
-    attempt), then a marker ``target/done/block=<b>`` records it. A rerun
-    skips blocks with a marker; readers see only marked blocks, so no meter
-    row appears twice. ``stop_after`` ends the run after that many new
-    blocks (to simulate an interruption). Returns the finished rows.
+    Each block is written to a folder of its own under ``target/blocks``; then a record under
+    ``target/done`` tells which meters it holds and with which arguments it was made. A rerun
+    generates the meters that no record covers, whatever block size either run has, and refuses
+    other arguments. Readers see only recorded blocks, so no meter appears twice.
+    ``stop_after`` ends the run after that many new blocks. Returns the finished rows.
     """
     if block_size is None or block_size < 1:
         raise ValueError(f"block_size must be >= 1, got {block_size!r}")
     if n_meters is None or n_meters < 1:
         raise ValueError(f"n_meters must be >= 1, got {n_meters!r}")
     seed_temps, length = trace_seed(traces, trace_id)
+    arguments = repr((start_date.isoformat(), n_days, float(ratio), seed, trace_id, key))
     done = finished_blocks(spark, target)
-    n_blocks = -(-n_meters // block_size)
-    written = 0
-    for b in range(n_blocks):
-        if b in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        first = b * block_size
-        count = min(block_size, n_meters - first)
+    if any(row["arguments"] != arguments for row in done):
+        raise ValueError(f"{target} holds blocks made with other arguments")
+    for first, count in missing_ranges(done, n_meters, block_size)[:stop_after]:
         frame = synthesis.generate_frame(
             profiles, seed_temps, length, start_date, n_days, count, ratio, seed, key=key, first_meter=first
         ).select("meter_id", "read_date", "hour", "reading", "temperature")
-        frame.write.mode("overwrite").parquet(f"{target}/blocks/block={b}")
-        spark.createDataFrame([(b,)], "block INT").write.mode("overwrite").parquet(f"{target}/done/block={b}")
-        written += 1
+        folder = f"{target}/blocks/{first}-{uuid.uuid4().hex}"
+        frame.write.parquet(folder)
+        record = spark.createDataFrame([(first, count, folder, arguments)], BLOCK_RECORD)
+        record.coalesce(1).write.mode("append").parquet(f"{target}/done")
     return read_blocks(spark, target)
 
 
-def finished_blocks(spark: SparkSession, target: str) -> set[int]:
-    """Numbers of the blocks whose marker exists."""
-    try:
-        rows = spark.read.parquet(f"{target}/done").select("block").distinct().collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
-    return {int(r["block"]) for r in rows}
+def missing_ranges(done: list[Row], n_meters: int, block_size: int) -> list[tuple[int, int]]:
+    """(first meter, count) of the blocks that are left to generate."""
+    ranges, at = [], 0
+    for first, count in [*sorted((row["first"], row["meters"]) for row in done), (n_meters, 0)]:
+        end = min(first, n_meters)
+        ranges += [(start, min(block_size, end - start)) for start in range(at, end, block_size)]
+        at = max(at, first + count)
+    return ranges
+
+
+def finished_blocks(spark: SparkSession, target: str) -> list[Row]:
+    """The records of finished blocks; one per block, so the list is short."""
+    records = try_read(spark, f"{target}/done")
+    return [] if records is None else records.collect()
 
 
 def read_blocks(spark: SparkSession, target: str) -> DataFrame:
@@ -137,8 +141,9 @@ def read_blocks(spark: SparkSession, target: str) -> DataFrame:
     done = finished_blocks(spark, target)
     if not done:
         return spark.createDataFrame([], "meter_id BIGINT, read_date DATE, hour INT, reading DOUBLE, temperature DOUBLE")
-    paths = [f"{target}/blocks/block={b}" for b in sorted(done)]
-    return spark.read.parquet(*paths).select("meter_id", "read_date", "hour", "reading", "temperature")
+    return spark.read.parquet(*(row["folder"] for row in done)).select(
+        "meter_id", "read_date", "hour", "reading", "temperature"
+    )
 
 
 def generate_series_by_blocks(spark: SparkSession, folder: str, block_size: int | None = None) -> DataFrame:

@@ -13,56 +13,36 @@ every batch step is written to be safe to run twice:
 * derived state (hourly statistics) is versioned per batch id and computed
   only from the previous version and the batch's stored change set.
 
-Only the ``read_date`` partitions a batch touches are rewritten; each merge
-is checkpointed before it overwrites the partitions it was read from.
+Only the ``read_date`` partitions a batch touches are written, as a new version that a
+commit record then makes current (``loadshape.sources.versions``). A stop in between loses nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape import schemas
 from loadshape.operators.cleaning import PAYLOAD, SLOT_KEY, clean_readings, latest_per_slot, quarantine_rows, valid_rows
+from loadshape.sources.versions import current_versions, read_dates, replace_dates, try_read
 
 CURATED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"]
 STATS_KEY = ["meter_id", "hour"]
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def upsert_latest(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    """Merge clean ``rows`` into the curated table at ``table``; returns the merged partitions.
+def upsert_latest(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Merge clean ``rows`` into the curated table at ``table``.
 
     Within the touched dates the union of stored and new rows is reduced to
-    the latest row per key.
+    the latest row per key; a new version of these dates then replaces the old one.
     """
-    current = try_read(spark, table)
-    if current is None:
-        merged = latest_per_slot(rows.select(*CURATED_COLUMNS))
-    else:
-        dates = rows.select("read_date").distinct()
-        touched = current.join(dates, "read_date", "left_semi").select(*CURATED_COLUMNS)
-        merged = latest_per_slot(touched.unionByName(rows.select(*CURATED_COLUMNS)))
-    merged = merged.select(*CURATED_COLUMNS).checkpoint()
-    (
-        merged.hint("rebalance", "read_date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date")
-        .parquet(table)
-    )
-    return merged
+    rows = rows.select(*CURATED_COLUMNS)
+    current = read_dates(spark, table, rows)
+    if current is not None:
+        rows = rows.unionByName(current.select(*CURATED_COLUMNS))
+    replace_dates(latest_per_slot(rows).select(*CURATED_COLUMNS), table)
 
 
 def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,7 +82,7 @@ def stream_readings(spark: SparkSession, source: str, table: str, quarantine: st
 
 
 def read_curated(spark: SparkSession, table: str) -> DataFrame:
-    current = try_read(spark, table)
+    current = read_dates(spark, table)
     if current is None:
         return spark.createDataFrame([], schemas.CURATED_READINGS)
     return current.select(*CURATED_COLUMNS)
@@ -127,8 +107,9 @@ def stream_daily_energy(spark: SparkSession, source: str, root: str, files_per_b
     ``late`` the rows that arrived after their day closed (per batch),
     ``marks`` each batch's largest ``received_at``, ``daily`` the closed days.
     A day D is emitted once the high-water mark passes D + 3 days and never
-    changes afterwards. When the input is exhausted the remaining days are
-    closed too. Returns the daily table.
+    changes afterwards. Days that are still open when the input ends are in
+    the result with their totals so far but are not stored, so on-time rows of a
+    later run still count.
     """
     open_rows, late, marks, daily = (f"{root}/{name}" for name in ("open", "late", "marks", "daily"))
 
@@ -141,32 +122,30 @@ def stream_daily_energy(spark: SparkSession, source: str, root: str, files_per_b
         close_days(spark, open_rows, daily, high_water)
 
     run_batches(feed_stream(spark, source, files_per_batch), handle, checkpoint=f"{root}/checkpoint")
-    close_days(spark, open_rows, daily, None)
-    return spark.read.parquet(daily).select("meter_id", "read_date", "energy", "n_hours")
+    columns = ["meter_id", "read_date", "energy", "n_hours"]
+    closed = read_dates(spark, daily)
+    still_open = unclosed_dates(spark, open_rows, daily)
+    if still_open is None:
+        return spark.createDataFrame([], "meter_id BIGINT, read_date DATE, energy DOUBLE, n_hours INT")
+    totals = daily_totals(read_dates(spark, open_rows, still_open)).select(*columns)
+    return totals if closed is None else closed.select(*columns).unionByName(totals)
+
+
+def unclosed_dates(spark: SparkSession, open_rows: str, daily: str) -> DataFrame | None:
+    """Dates with on-time rows that are not closed yet, from the commit records alone."""
+    dates, closed = current_versions(spark, open_rows), current_versions(spark, daily)
+    return dates if dates is None or closed is None else dates.join(closed, "read_date", "left_anti")
 
 
 def close_days(spark: SparkSession, open_rows: str, daily: str, high_water) -> None:
-    """Emit every not yet emitted day whose closing instant lies before ``high_water`` (all if None)."""
-    rows = try_read(spark, open_rows)
-    if rows is None:
+    """Emit every open day whose closing instant lies before ``high_water``; only their rows are read."""
+    dates = unclosed_dates(spark, open_rows, daily)
+    if dates is None or high_water is None:
         return
-    emitted = try_read(spark, daily)
-    candidates = rows
-    if high_water is not None:
-        limit = F.lit(high_water)
-        closes = F.timestamp_seconds((F.unix_date("read_date").cast("long") + 3) * 86400)
-        candidates = candidates.filter(closes < limit)
-    if emitted is not None:
-        candidates = candidates.join(emitted.select("read_date").distinct(), "read_date", "left_anti")
-    totals = daily_totals(candidates).checkpoint()
-    if totals.isEmpty():
-        return
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date")
-        .parquet(daily)
-    )
+    closes = F.timestamp_seconds((F.unix_date("read_date").cast("long") + 3) * 86400)
+    closing = dates.filter(closes < F.lit(high_water))
+    if not closing.isEmpty():
+        replace_dates(daily_totals(read_dates(spark, open_rows, closing)), daily)
 
 
 def moments(values: DataFrame, value: str, prefix: str) -> DataFrame:
@@ -226,12 +205,11 @@ def apply_changes(stats: DataFrame | None, changes: DataFrame) -> DataFrame:
 def change_set(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Keys whose curated row the batch replaces: (meter_id, hour, old_reading, new_reading)."""
     incoming = clean_readings(batch)
-    current = try_read(spark, table)
+    current = read_dates(spark, table, incoming)
     if current is None:
         return incoming.select(*STATS_KEY, F.lit(None).cast("double").alias("old_reading"),
                                F.col("reading").alias("new_reading"))
-    dates = incoming.select("read_date").distinct()
-    stored = current.join(dates, "read_date", "left_semi").select(
+    stored = current.select(
         *SLOT_KEY, F.struct(*PAYLOAD).alias("old")
     )
     joined = incoming.select(*SLOT_KEY, F.struct(*PAYLOAD).alias("new")).join(stored, SLOT_KEY, "left")

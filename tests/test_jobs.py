@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadshape.operators import cleaning, profiles
 from loadshape.plans import curation, generation, learning
 from loadshape.session import shared_root
-from loadshape.sources import tables
+from loadshape.sources import tables, versions
 from loadshape.sources.files import ingest_reading_lines
 from loadshape.streaming import upserts
 
@@ -30,10 +30,10 @@ def test_merge_of_files_wins_and_is_idempotent(spark, sf0001):
     raw = tables.meter_readings(spark, sf0001)
     table = fresh(spark, "merged")
     feed = cleaning.clean_readings(raw).select("meter_id", "read_date", "hour", "reading", "temperature")
-    feed.withColumn("source", F.lit("feed")).write.partitionBy("read_date").parquet(table)
+    versions.replace_dates(feed.withColumn("source", F.lit("feed")), table)
     file_rows, _ = ingest_reading_lines(tables.reading_lines(spark, sf0001))
-    once = curation.merge_files_into(spark, table, file_rows).cache()
-    once.count()
+    once = curation.merge_files_into(spark, table, file_rows)
+    once = spark.createDataFrame(once.collect(), once.schema)
     twice = curation.merge_files_into(spark, table, file_rows)
     assert same(once, twice)
     keys = ["meter_id", "read_date", "hour"]
@@ -71,6 +71,32 @@ def test_blocks_resume_to_the_single_run(spark, sf001):
     assert same(resumed, single)
 
 
+@pytest.mark.parametrize("size", [3, 10])
+def test_blocks_resume_with_another_size(spark, sf0001, size):
+    stored = generation.stored_profiles(spark, sf0001)
+    traces = tables.temperature_traces(spark, sf0001)
+    target = fresh(spark, "blocks")
+    generation.generate_blocks(spark, stored, traces, target, 5, n_meters=12, n_days=1, stop_after=2)
+    resumed = generation.generate_blocks(spark, stored, traces, target, size, n_meters=23, n_days=1)
+    single = generation.generate_series_to(spark, stored, traces, fresh(spark, "single"), n_meters=23, n_days=1)
+    assert same(resumed, single)
+    with pytest.raises(ValueError, match="other arguments"):
+        generation.generate_blocks(spark, stored, traces, target, 5, n_meters=23, n_days=2)
+
+
+def test_merge_that_stops_before_its_record_changes_nothing(spark, monkeypatch):
+    table = fresh(spark, "versions")
+    day = lambda d, x: spark.createDataFrame([(dt.date(2024, 1, d), x)], "read_date DATE, x INT")
+    versions.replace_dates(day(1, 1).union(day(2, 2)), table)
+    with monkeypatch.context() as patched:
+        patched.setattr(versions.F, "lit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            versions.replace_dates(day(2, 3), table)
+    assert sorted(r.x for r in versions.read_dates(spark, table).collect()) == [1, 2]
+    versions.replace_dates(day(2, 3), table)
+    assert sorted(r.x for r in versions.read_dates(spark, table).collect()) == [1, 3]
+
+
 def stage(spark, raw, folder, files):
     """Write the feed as arrival-ordered files with increasing modification times."""
     raw.repartitionByRange(files, "received_at").write.parquet(folder)
@@ -123,3 +149,17 @@ def test_stream_daily_energy_equals_on_time_batch(spark, sf0001):
     assert set(g) == set(w)
     for k in w:
         assert g[k][1] == w[k][1] and g[k][0] == pytest.approx(w[k][0], rel=1e-12)
+
+
+def test_stream_daily_energy_in_two_runs_equals_one(spark, sf0001):
+    raw = tables.meter_readings(spark, sf0001)
+    staged = stage(spark, raw, fresh(spark, "staged"), 4)
+    landing, root = fresh(spark, "landing"), fresh(spark, "d")
+    os.makedirs(landing)
+    for part in (staged[:2], staged[2:]):
+        for p in part:
+            os.link(p, os.path.join(landing, os.path.basename(p)))
+        got = upserts.stream_daily_energy(spark, landing, root)
+    want = upserts.daily_totals(cleaning.clean_readings(raw.filter(upserts.on_time())))
+    rounded = lambda df: df.select("meter_id", "read_date", F.round("energy", 6), "n_hours")
+    assert same(rounded(got), rounded(want))

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from loadshape.sources.files import ingest_reading_lines
 from loadshape.session import shared_root
 from loadshape.sources import files, profiles, tables, text
 
@@ -106,3 +107,27 @@ def test_trace_errors_are_clear(spark):
         profiles.read_temperature_trace(traces, 3)
     with pytest.raises(ValueError, match="does not exist"):
         profiles.read_temperature_trace(traces, 9)
+
+
+def test_text_seeds_and_repeated_profiles(spark, tmp_path):
+    (tmp_path / "temps.txt").write_text("1.5|-2|3\n9|9|9\n")
+    seed = text.read_temperature_text(spark, str(tmp_path / "temps.txt")).collect()
+    assert [tuple(r) for r in seed] == [(0, 1.5), (1, -2.0), (2, 3.0)]
+    line = lambda value: "7|" + ",".join([value] * 24) + "|" + ",".join(["0.1"] * 24)
+    (tmp_path / "profiles.txt").write_text("\n".join([line("0.9"), line("0.2")]))
+    assert text.read_profile_text(spark, str(tmp_path / "profiles.txt")).first()["means"] == [0.2] * 24
+
+
+def test_delivered_files_are_read_from_their_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,2024-01-01,0,0.5,3.5\nmeter,date\n1,20240101,1,0.7,3.0,extra\n")
+    readings, bad = ingest_reading_lines(text.read_lines(spark, str(tmp_path)))
+    assert [(r.hour, r.reading) for r in readings.orderBy("line_no").collect()] == [(0, 0.5), (1, 0.7)]
+    assert [r.line for r in bad.collect()] == ["meter,date"]
+
+
+def test_detailed_series_layout(spark):
+    row = (7, 3, dt.date(2024, 2, 29), 1, 0.5, 0.6, 0.4, [0.1, 0.3], -2.0)
+    frame = spark.createDataFrame([row], "meter_id BIGINT, profile_key BIGINT, read_date DATE, hour INT, load DOUBLE, "
+                                         "reading DOUBLE, activity DOUBLE, means ARRAY<DOUBLE>, temperature DOUBLE")
+    (line,) = text.detailed_series_lines(frame).first()
+    assert line == "7|3|2024-02-29 1:00:00|0.500000|0.600000|0.400000|0.300000|-2.000000"
