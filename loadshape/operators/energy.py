@@ -421,3 +421,42 @@ def feeder_peak_load_factor(clean: DataFrame, registry: DataFrame) -> DataFrame:
         "hours",
         F.when(peak > 0, F.col("day_energy") / F.lit(HOURS) / peak).alias("load_factor"),
     )
+
+
+def tariff_hours(periods: DataFrame) -> DataFrame:
+    """The period that each tariff prices each hour of day in: ``tariff_key``, ``hour``, ``period``.
+
+    A span ends before its ``end_hour``, runs past midnight if it starts after that, and covers the whole
+    day if both are equal. Of overlapping spans the one with the smallest id counts.
+    """
+    start, end = F.col("start_hour"), F.col("end_hour")
+    length = F.when(end == start, HOURS).otherwise(F.pmod(end - start, F.lit(HOURS)))
+    length = F.when((start == 0) & (end == HOURS), HOURS).otherwise(length)
+    hours = F.explode(F.transform(F.sequence(F.lit(0), length - 1), lambda i: (start + i) % HOURS)).alias("hour")
+    return (
+        periods.select(tariff_key("tariff").alias("tariff_key"), "period_id", "period", hours)
+        .groupBy("tariff_key", "hour")
+        .agg(F.min_by("period", "period_id").alias("period"))
+    )
+
+
+def tariff_key(column: str) -> Column:
+    """A free-typed tariff name in lower case without surrounding white space, no-break space included."""
+    return F.lower(F.regexp_replace(column, r"^[\s\x{A0}]+|[\s\x{A0}]+$", ""))
+
+
+def tariff_time_of_use_split(clean: DataFrame, registry: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each registered meter's monthly energy by the periods of its tariff.
+
+    Hours that no period covers, and meters without a tariff, count as ``undefined``. Readings are summed per
+    meter, month and hour of day before anything is joined.
+    """
+    month = F.trunc("read_date", "month").alias("month")
+    by_hour = clean.groupBy("meter_id", month, "hour").agg(F.sum("reading").alias("energy"), F.count("*").alias("n_hours"))
+    tariffs = registry.select("meter_id", tariff_key("tariff").alias("tariff_key"))
+    return (
+        by_hour.join(tariffs, "meter_id")
+        .join(tariff_hours(periods), ["tariff_key", "hour"], "left")
+        .groupBy("meter_id", "month", F.coalesce("period", F.lit("undefined")).alias("period"))
+        .agg(F.sum("energy").alias("energy"), F.sum("n_hours").alias("n_hours"))
+    )

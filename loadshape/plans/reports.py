@@ -266,3 +266,10 @@ def thermal_parameter_fit(spark: SparkSession, folder: str) -> DataFrame:
 def feeder_peak_load_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Daily peak hour, peak total and load factor of every distribution feeder."""
     return energy.feeder_peak_load_factor(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
+
+
+def tariff_time_of_use_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy of every meter by the periods of its tariff, for time-of-use bills."""
+    return energy.tariff_time_of_use_split(
+        clean_from_folder(spark, folder), tables.meter_registry(spark, folder), spark.read.parquet(f"{folder}/tariff_periods.parquet")
+    )
