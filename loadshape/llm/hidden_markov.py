@@ -185,7 +185,7 @@ def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame, i
     ).first()
     tokens, words = totals.tokens or 0, totals.words
     discount = min(0.95, ((totals.once or 0) + 0.5) / ((totals.once or 0) + 2 * (totals.twice or 0) + 1))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
     own = min(OWN, len(top))
 
     by_ending = np.zeros((ENDINGS, 2))
@@ -269,7 +269,7 @@ def improve(coded: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarra
         yield pa.RecordBatch.from_arrays(columns, ["item", *names])
 
     sums = coded.select("codes").mapInArrow(expect, "item int, " + ", ".join(f"{s} double" for s in names))
-    rows = sums.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toPandas()
+    rows = sums.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().to_pandas()
     counts = np.zeros((len(model.emits) + STATES + 1, STATES))
     counts[rows["item"].to_numpy(int)] = rows[names].to_numpy(float)
     return model.improved(counts, overall)
