@@ -195,27 +195,37 @@ def load_duration_curve(clean: DataFrame) -> DataFrame:
 
 
 def energy_rollup(clean: DataFrame, stations: DataFrame) -> DataFrame:
-    """Energy, rows and meters by climate zone, station and month with zone and station subtotals."""
-    zoned = clean.join(stations.select("station_id", "climate_zone"), "station_id", "inner")
-    return zoned.rollup("climate_zone", "station_id", month_start().alias("month")).agg(
-        F.sum("reading").alias("energy"),
-        F.count(F.lit(1)).cast("long").alias("n"),
+    """Energy, rows and meters by climate zone, station and month with zone and station subtotals.
+
+    Readings are summed per meter first, so that only these sums are joined and repeated for the subtotals.
+    """
+    sums = clean.groupBy("station_id", month_start().alias("month"), "meter_id").agg(
+        F.sum("reading").alias("energy"), F.count(F.lit(1)).alias("n")
+    )
+    zoned = sums.join(stations.select("station_id", "climate_zone"), "station_id", "inner")
+    return zoned.rollup("climate_zone", "station_id", "month").agg(
+        F.sum("energy").alias("energy"),
+        F.sum("n").alias("n"),
         F.countDistinct("meter_id").cast("long").alias("meters"),
     ).select("climate_zone", "station_id", "month", "energy", "n", "meters")
 
 
 def tariff_premise_cube(clean: DataFrame, registry: DataFrame) -> DataFrame:
-    """Energy, meters and rows for every combination of tariff and premise, with all subtotals."""
+    """Energy, meters and rows for every combination of tariff and premise, with all subtotals.
+
+    Readings are summed per meter before the join, so the subtotals work on one row per meter.
+    """
     reg = registry.select(
         "meter_id", F.coalesce(clean_tariff("tariff"), F.lit("unknown")).alias("tariff"), "premise"
     )
+    sums = clean.groupBy("meter_id").agg(F.sum("reading").alias("energy"), F.count(F.lit(1)).alias("rows"))
     return (
-        clean.join(reg, "meter_id", "inner")
+        sums.join(reg, "meter_id", "inner")
         .cube("tariff", "premise")
         .agg(
-            F.sum("reading").alias("energy"),
+            F.sum("energy").alias("energy"),
             F.countDistinct("meter_id").cast("long").alias("meters"),
-            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.sum("rows").alias("rows"),
         )
         .select("tariff", "premise", "energy", "meters", "rows")
     )
@@ -423,6 +433,30 @@ def feeder_peak_load_factor(clean: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def feeder_coincident_peak(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each meter's share of its feeder's load in the feeder's peak hour of the day.
+
+    Totals within one part in 10^9 of the day's largest tie with it; the earliest hour wins. Meters without
+    a reading in that hour, or without a registry entry, have no row. ``share`` is null unless the peak is positive.
+    """
+    rows = clean.join(registry.select("meter_id", "feeder"), "meter_id", "inner")
+    hourly = rows.groupBy("feeder", "read_date", "hour").agg(exact_sum("reading").alias("total"))
+    days = hourly.groupBy("feeder", "read_date").agg(F.sort_array(F.collect_list(F.struct("hour", "total"))).alias("hours"))
+    largest = F.array_max("hours.total")
+    near = F.filter("hours", lambda h: h["total"] >= largest - F.abs(largest) * 1e-9)
+    peaks = days.select("feeder", "read_date", F.get(near, 0).alias("peak"))
+    peaks = peaks.select("feeder", "read_date", F.col("peak.hour").alias("hour"), F.col("peak.total").alias("feeder_peak"))
+    return rows.join(peaks, ["feeder", "read_date", "hour"], "inner").select(
+        "meter_id",
+        "read_date",
+        "feeder",
+        "hour",
+        F.col("reading").alias("load"),
+        "feeder_peak",
+        F.when(F.col("feeder_peak") > 0, F.col("reading") / F.col("feeder_peak")).alias("share"),
+    )
+
+
 def tariff_hours(periods: DataFrame) -> DataFrame:
     """The period that each tariff prices each hour of day in: ``tariff_key``, ``hour``, ``period``.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadshape.operators.features import GROUP_KEY, cold, cooling, heating, with_lags
-from loadshape.operators.profiles import activity_load, models_from_lagged
+from loadshape.operators.features import GROUP_KEY, LAG_COLUMNS
+from loadshape.operators.profiles import activity_load, predicted_load, readings_with_models
 from loadshape.operators.selection import rank_within
 
 HOURS = 24
@@ -47,21 +47,10 @@ def weather_sensitivity(models: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _design_with_models(clean: DataFrame) -> DataFrame:
-    """Design rows (three predecessors) of fitted groups joined to their model."""
-    lagged = with_lags(clean)
-    models = models_from_lagged(lagged).filter(F.col("status") == "fit")
-    design = lagged.filter(F.col("lag3").isNotNull())
-    t = F.col("temperature")
-    predicted = (
-        F.col("intercept")
-        + F.col("b_lag1") * F.col("lag1")
-        + F.col("b_lag2") * F.col("lag2")
-        + F.col("b_lag3") * F.col("lag3")
-        + F.col("b_cooling") * cooling(t)
-        + F.col("b_heating") * heating(t)
-        + F.col("b_cold") * cold(t)
-    )
-    return design.join(models, GROUP_KEY, "inner").withColumn("predicted", predicted).withColumn(
+    """Design rows (three predecessors) of fitted groups with their prediction, in one pass over the rows."""
+    rows = readings_with_models(clean, keep=LAG_COLUMNS)
+    design = rows.filter((F.col("status") == "fit") & F.col("lag3").isNotNull())
+    return design.withColumn("predicted", predicted_load(*LAG_COLUMNS)).withColumn(
         "residual", F.col("reading") - F.col("predicted")
     )
 

@@ -11,13 +11,15 @@ Groups with fewer than 10 readings (``too_short``) or linearly dependent
 design columns (``singular``) get all-zero coefficients, so their activity
 is the raw reading.
 
-Every step keys on (meter_id, hour): the lag window, the model aggregate,
-the join of models back to readings and the statistics share one hash
-partitioning, so the chain shuffles the readings once after de-duplication.
+Every step keys on (meter_id, hour): the lag window, the model's moments and
+the statistics share one hash partitioning, so the chain shuffles the readings
+once after de-duplication.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,9 +89,9 @@ def models_from_lagged(lagged: DataFrame, tol: float = SINGULAR_TOLERANCE) -> Da
     )
 
 
-def readings_with_models(clean: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
-    """Every clean row with its (meter_id, hour) model: the clean columns, the seven
-    coefficients (0 unless fitted) and ``status``.
+def readings_with_models(clean: DataFrame, tol: float = SINGULAR_TOLERANCE, keep: Sequence[str] = ()) -> DataFrame:
+    """Every clean row with its (meter_id, hour) model: the clean columns, the lag columns in
+    ``keep``, the seven coefficients (0 unless fitted) and ``status``.
 
     The moments are whole-group window aggregates over the lag window's own
     partitioning, so the rows are shuffled once and never joined back to
@@ -104,7 +106,7 @@ def readings_with_models(clean: DataFrame, tol: float = SINGULAR_TOLERANCE) -> D
     p = len(xs)
     raw = [f"_b{i}" for i in range(p)]
     solved = ols_solve(with_moments, p, raw, tol).withColumn("status", _status())
-    return solved.select(*clean.columns, *_coefficient_columns(raw), "status")
+    return solved.select(*clean.columns, *keep, *_coefficient_columns(raw), "status")
 
 
 def fit_hourly_models(clean: DataFrame) -> DataFrame:
@@ -133,11 +135,18 @@ def attach_models(readings: DataFrame, models: DataFrame) -> DataFrame:
     return readings.join(models, on=GROUP_KEY, how="inner")
 
 
-def weather_share():
-    t = F.col("temperature")
+def weather_share(temperature: Column | None = None) -> Column:
+    """The part of a load that a model puts down to the temperature."""
+    t = F.col("temperature") if temperature is None else temperature
     return F.col("b_cooling") * cooling(t) + F.col("b_heating") * heating(t) + F.col("b_cold") * cold(t)
 
 
+def predicted_load(lag1: str, lag2: str, lag3: str) -> Column:
+    """A model's load, given the columns of the three readings before."""
+    lags = F.col("b_lag1") * F.col(lag1) + F.col("b_lag2") * F.col(lag2) + F.col("b_lag3") * F.col(lag3)
+    return F.col("intercept") + lags + weather_share()
+
+
 def activity_load(clean: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """Every clean row with ``activity = reading - weather share``; may be negative.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshape.functions.validity import finite, lateness_hours, valid_hour, valid_reading_row
-from loadshape.operators.selection import kth_smallest
+from loadshape.operators.selection import MICROSECOND_LEVELS, bucket, lower_medians
 
 HOURS = 24
 
@@ -92,15 +92,16 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     end_micros = (F.unix_date("read_date").cast("long") * 86400 + (F.col("hour").cast("long") + 1) * 3600) * 1_000_000
     late = raw.select("read_date", (F.unix_micros("received_at") - end_micros).alias("late_us"))
     hours = F.col("late_us") / F.lit(3.6e9)
-    summary = late.groupBy("read_date").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
+    counts = late.groupBy("read_date", bucket(F.col("late_us"), MICROSECOND_LEVELS[0]).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"),
         _count_if(hours > 24).alias("late_1d"),
         _count_if(hours > 24 * 7).alias("late_7d"),
         F.max(hours).alias("max_lateness_hours"),
     )
-    ranks = summary.select("read_date", F.ceil(F.col("rows") / 2).alias("k"))
-    median = kth_smallest(late, ["read_date"], "late_us", ranks)
-    return summary.join(median, "read_date", "left").select(
+    date = Window.partitionBy("read_date")
+    totals = {name: F.sum(name).over(date) for name in ("late_1d", "late_7d")}
+    totals |= {"rows": F.sum("n").over(date), "max_lateness_hours": F.max("max_lateness_hours").over(date)}
+    return lower_medians(counts.withColumns(totals), late, "read_date", "late_us").select(
         "read_date", "rows", "late_1d", "late_7d", "max_lateness_hours",
         (F.col("late_us") / F.lit(3.6e9)).alias("median_lateness_hours"),
     )

@@ -2,56 +2,55 @@
 
 A plain sort or ``percentile_disc`` needs each group whole in one task; a
 busy group (one reading date of a large feed) may hold billions of rows.
-Here the k-th smallest value is found by radix selection on a long value:
-count rows per (group, coarse bucket) with a partially aggregated
-``groupBy``, keep the bucket whose running count reaches k, and repeat on the
-rows of that bucket with finer buckets. Each pass is a scan plus an
-aggregate; only the bucket counts (bounded by the bucket widths) are
-windowed per group.
+Here the median is found by radix selection on a long value: count rows per
+(group, coarse bucket) with a partially aggregated ``groupBy``, keep the
+bucket whose running count reaches the middle, and repeat on the rows of that
+bucket with finer buckets. Each pass is a scan plus an aggregate; only the
+bucket counts are windowed per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket widths of the passes for values in microseconds: hours, seconds, microseconds.
 MICROSECOND_LEVELS = (3_600_000_000, 1_000_000, 1)
 
 
-def kth_smallest(df: DataFrame, keys: list[str], value: str, ranks: DataFrame,
-                 levels: tuple[int, ...] = MICROSECOND_LEVELS) -> DataFrame:
-    """The ``k``-th smallest ``value`` (1-based) of each group.
+def bucket(value: Column, width: int) -> Column:
+    return F.floor(value / F.lit(width))
 
-    ``df`` holds ``keys`` and a non-null long ``value``; ``ranks`` holds
-    ``keys`` and ``k`` (1 <= k <= group size). Returns ``keys`` and
-    ``value``. ``levels`` are the bucket widths of the passes, coarse to fine;
-    the last must be 1.
+
+def lower_medians(counts: DataFrame, rows: DataFrame, key: str, value: str,
+                  levels: tuple[int, ...] = MICROSECOND_LEVELS) -> DataFrame:
+    """The lower median (element ceil(n / 2) in ascending order) of a long ``value`` for each ``key``.
+
+    ``counts`` has a row for each key and ``bucket`` of the first level, with the number ``n`` of rows in it;
+    its other columns must be equal within a key and are kept. ``levels`` are the bucket widths, coarse to fine,
+    the last being 1. Every further level scans ``rows`` once. Keys must be few, such as dates: a row
+    for each is broadcast, so that a busy key needs no shuffle of its rows.
     """
     if levels[-1] != 1:
         raise ValueError("the finest bucket width must be 1")
-    state = ranks.select(*keys, F.col("k").cast("long").alias("_k"))
-    rows = df.select(*keys, F.col(value).cast("long").alias("_v"))
-    prev_width = None
-    for width in levels:
-        candidates = rows
-        if prev_width is not None:
-            candidates = rows.join(state, keys, "inner").filter(
-                F.floor(F.col("_v") / F.lit(prev_width)) == F.col("_bucket")
-            ).select(*keys, "_v")
-        counts = candidates.groupBy(*keys, F.floor(F.col("_v") / F.lit(width)).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c")
-        )
-        running = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-        counts = counts.withColumn("_run", running).join(state.select(*keys, "_k"), keys, "inner")
-        chosen = counts.filter((F.col("_run") >= F.col("_k")) & (F.col("_run") - F.col("_c") < F.col("_k")))
-        state = chosen.select(
-            *keys,
-            F.col("_b").alias("_bucket"),
-            (F.col("_k") - (F.col("_run") - F.col("_c"))).alias("_k"),
+    whole = Window.partitionBy(key)
+    running = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = [c for c in counts.columns if c not in (key, "bucket", "n")]
+    counts = counts.withColumn("_k", F.ceil(F.sum("n").over(whole) / 2))
+
+    def holding_median(buckets: DataFrame) -> DataFrame:
+        before = F.col("_until") - F.col("n")
+        found = buckets.withColumn("_until", F.sum("n").over(running)).filter((F.col("_k") > before) & (F.col("_k") <= F.col("_until")))
+        return found.select(key, "bucket", *kept, (F.col("_k") - before).alias("_k"))
+
+    chosen = holding_median(counts)
+    for coarse, fine in zip(levels, levels[1:]):
+        inside = rows.select(key, value).join(F.broadcast(chosen), key).filter(bucket(F.col(value), coarse) == F.col("bucket"))
+        counts = inside.groupBy(key, bucket(F.col(value), fine).alias("_fine")).agg(
+            F.count(F.lit(1)).alias("n"), *(F.any_value(c).alias(c) for c in [*kept, "_k"])
         )
-        prev_width = width
-    return state.select(*keys, F.col("_bucket").alias(value))
+        chosen = holding_median(counts.withColumnRenamed("_fine", "bucket"))
+    return chosen.select(key, *kept, F.col("bucket").alias(value))
 
 
 def rank_within(df: DataFrame, group: str, value: str, name: str = "rank") -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from loadshape.operators import profiles as learning_ops
 from loadshape.operators import synthesis
+from loadshape.operators.estimation import compare_series
+from loadshape.functions.validity import finite
 from loadshape.operators.cleaning import clean_readings
 from loadshape.plans.common import READING_COLUMNS, publish
 from loadshape.session import fresh_path
@@ -169,6 +171,22 @@ def grow_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def synthetic_realism_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare a year of synthetic series with the readings whose profiles they were grown from.
+
+    There are as many new meters as learned profiles. Peaks stay as they are, and the first trace
+    without gaps drives the temperature.
+    """
+    clean = clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS)
+    learned = publish(learning_ops.learn_profiles(clean), fresh_path(spark, "profiles"))
+    traces = tables.temperature_traces(spark, folder)
+    whole = traces.filter((F.size("temps") > 0) & F.forall("temps", finite))
+    series = synthesis.generate_series(
+        learned, *trace_seed(whole), dt.date(2024, 1, 1), 366, learned.count(), 1.0, SEED, key="meter_id"
+    )
+    return compare_series(clean, series)
+
+
 def tile_temperature(spark: SparkSession, folder: str, trace_id: int | None = None) -> DataFrame:
     """The calendar of the default run with each hour's base temperature from the trace."""
     profiles = stored_profiles(spark, folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.operators import energy, models, profiles, quality
+from loadshape.operators import energy, estimation, models, profiles, quality
 from loadshape.plans.common import STATION_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
@@ -268,6 +268,27 @@ def feeder_peak_load_factor(spark: SparkSession, folder: str) -> DataFrame:
     return energy.feeder_peak_load_factor(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
 
 
+def feeder_coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's share of its feeder's daily peak hour, the basis of demand charges."""
+    return energy.feeder_coincident_peak(clean_from_folder(spark, folder, ["reading"]), tables.meter_registry(spark, folder))
+
+
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each meter's activity profile moved between the halves of its history."""
+    return estimation.profile_drift(clean_from_folder(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of week-ahead forecasts on each meter's last week."""
+    return estimation.forecast_backtest(clean_from_folder(spark, folder))
+
+
+def fill_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free hourly series per meter, published for later use."""
+    filled = estimation.fill_missing_readings(tables.meter_readings(spark, folder))
+    return publish(filled, fresh_path(spark, "filled-readings"))
+
+
 def tariff_time_of_use_split(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly energy of every meter by the periods of its tariff, for time-of-use bills."""
     return energy.tariff_time_of_use_split(

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loadshape.operators import quality, similarity
-from loadshape.operators.selection import kth_smallest
+from loadshape.operators.selection import MICROSECOND_LEVELS, bucket, lower_medians
 
 
 def shapes(spark, n, groups, seed, dup=0):
@@ -69,15 +69,15 @@ def test_nearest_stored_profile(spark):
         assert got[mid] == best[0]
 
 
-def test_kth_smallest_matches_sorting(spark):
+def test_lower_medians_match_sorting(spark):
     rnd = random.Random(3)
     rows = [(g, rnd.randint(-5_000_000_000, 20_000_000_000)) for g in range(4) for _ in range(300)]
-    rows += [(9, 7)] * 5
+    rows += [(9, 7)] * 5 + [(10, 3), (10, -8)]
     df = spark.createDataFrame(rows, "g INT, v BIGINT")
-    sizes = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    ranks = sizes.select("g", F.ceil(F.col("n") / 2).alias("k"))
-    got = {r["g"]: r["v"] for r in kth_smallest(df, ["g"], "v", ranks).collect()}
-    for g in {r[0] for r in rows}:
+    counts = df.groupBy("g", bucket(F.col("v"), MICROSECOND_LEVELS[0]).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    got = {r["g"]: r["v"] for r in lower_medians(counts, df, "g", "v").collect()}
+    assert got.keys() == {r[0] for r in rows}
+    for g in got:
         vals = sorted(v for h, v in rows if h == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
 
