@@ -8,16 +8,24 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loadshape.functions.validity import finite
 from loadshape.operators import profiles as learning_ops
 from loadshape.operators import synthesis
 from loadshape.operators.estimation import compare_series
-from loadshape.functions.validity import finite
 from loadshape.operators.cleaning import clean_readings
 from loadshape.plans.common import READING_COLUMNS, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles, read_temperature_trace, select_trace
-from loadshape.sources.text import profile_lines, series_lines, write_lines
+from loadshape.sources.text import (
+    detailed_series_lines,
+    profile_lines,
+    read_detailed_series_text,
+    read_profile_text,
+    read_temperature_text,
+    series_lines,
+    write_lines,
+)
 from loadshape.sources.versions import try_read
 
 # Default horizon of the generation jobs: one week from Monday 26 February 2024,
@@ -171,6 +179,28 @@ def grow_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def generate_series_from_files(
+    spark: SparkSession,
+    profiles_path: str,
+    temperature_path: str,
+    target: str,
+    meters_per_profile: int = 2,
+    start_date: dt.date = dt.date(2024, 1, 1),
+    n_days: int = 366,
+    ratio: float = RATIO,
+    seed: int = SEED,
+) -> DataFrame:
+    """Generate series from text files of profiles and temperatures, written in the detailed layout at ``target``."""
+    profiles = read_profile_text(spark, profiles_path)
+    temperatures = read_temperature_text(spark, temperature_path)
+    frame = synthesis.generate_frame(
+        profiles, temperatures, temperatures.count(), start_date, n_days, meters_per_profile * profiles.count(), ratio, seed,
+        key="meter_id",
+    )
+    write_lines(detailed_series_lines(frame), target)
+    return read_detailed_series_text(spark, target)
+
+
 def synthetic_realism_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compare a year of synthetic series with the readings whose profiles they were grown from.
 

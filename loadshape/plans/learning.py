@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from loadshape.operators import features, profiles
 from loadshape.operators.cleaning import clean_readings
 from loadshape.plans.common import READING_COLUMNS, clean_from_folder, publish
+from loadshape.plans.curation import latest_file_rows
 from loadshape.session import fresh_path
 from loadshape.sources import tables
+from loadshape.sources.files import ingest_reading_lines
+from loadshape.sources.text import profile_lines, read_lines, read_profile_text, write_lines
 
 MODEL_COLUMNS = profiles.COEFFICIENTS
 
@@ -76,6 +79,18 @@ def learn_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return learn_profiles_to(spark, tables.table_path(folder, "meter_readings"), fresh_path(spark, "profiles"))
 
 
+def learn_profiles_from_files(spark: SparkSession, source: str, target: str, quarantine_target: str) -> DataFrame:
+    """Learn profiles from the delivered reading files below ``source`` and write them as text at ``target``.
+
+    Of lines for the same meter, date and hour the last by file name and place counts. Invalid lines are
+    written with their file name at ``quarantine_target``. Existing targets are errors.
+    """
+    readings, invalid = ingest_reading_lines(read_lines(spark, source))
+    invalid.write.mode("errorifexists").parquet(quarantine_target)
+    write_lines(profile_lines(profiles.learn_profiles(latest_file_rows(readings))), target)
+    return read_profile_text(spark, target)
+
+
 def refresh_profiles(
     spark: SparkSession,
     raw: DataFrame,

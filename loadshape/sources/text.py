@@ -64,12 +64,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder: ``file_name``, ``line_no`` and ``line``.
+    """Lines of a text file, or of all files below a folder: ``file_name``, ``line_no`` and ``line``.
 
     ``line_no`` grows with the place in the file, but leaves gaps where Spark reads a large file in parts.
     """
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.file_block_start") + within + 1).alias("line_no"),
         F.col("value").alias("line"),
@@ -109,6 +109,20 @@ def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
     ).select("meter_id", "p.means", "p.stddevs")
 
 
+def read_detailed_series_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read lines of :func:`detailed_series_lines` back into columns."""
+    parts = F.split(F.col("value"), r"\|", -1)
+    stamp = F.split(F.get(parts, 2), " ", -1)
+    figures = ["load", "reading", "activity", "profile_mean", "temperature"]
+    return spark.read.text(path).select(
+        F.get(parts, 0).cast("long").alias("meter_id"),
+        F.get(parts, 1).cast("long").alias("profile_id"),
+        F.to_date(F.get(stamp, 0), "yyyy-MM-dd").alias("read_date"),
+        F.split(F.get(stamp, 1), ":", -1).getItem(0).cast("int").alias("hour"),
+        *(F.get(parts, i).cast("double").alias(name) for i, name in enumerate(figures, 3)),
+    )
+
+
 def read_series_text(spark: SparkSession, path: str) -> DataFrame:
     """Read series lines back into ``meter_id, read_date, hour, reading, temperature``."""
     parts = F.split(F.col("value"), r"\|", -1)
