@@ -222,10 +222,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     nodes = sketched.join(classes.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node")
     banded = nodes.select(F.explode("bands").alias("band"), "node", "n_shingles", "minhash", F.lit(1).alias("one"))
     groups = connected_components(compare_in_groups(banded, "band", "one", BLOCK_ROWS, candidates))
-    members = (
+    members = stored(
         texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
         .withColumn("length", F.length("text") / 6)
-        .withColumnRenamed("doc_id", "node")
+        .withColumnRenamed("doc_id", "node"),
+        "candidate-texts",
     )
     links = compare_in_groups(members, "component", "length", BLOCK_SHINGLES, confirmed)
     components = connected_components(links)
