@@ -179,16 +179,25 @@ def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_in_groups(
-    rows: DataFrame, key: str, weight: str, limit: int, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    rows: DataFrame,
+    key: str,
+    weight: str,
+    limit: int,
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Run a comparison over all rows that share a key.
 
     Groups whose weight exceeds the limit are cut into blocks by a hash of the node. Each pair of
-    blocks is a group of its own, so every pair of rows still meets in a task.
+    blocks is a group of its own, so every pair of rows still meets in a task. With ``texts``, the
+    rows get their node's text once the groups are laid out. The rows grow with the corpus, so they
+    are never broadcast to the texts.
     """
     sizes = rows.groupBy(key).agg(F.sum(weight).alias("total")).where(F.col("total") > limit)
     large = stored(sizes.select(key, F.ceil(F.col("total") / limit).cast("int").alias("blocks")), "large-groups")
     rows = rows.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    if texts is not None:
+        rows = texts.join(rows.drop(weight).hint("shuffle_hash"), "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -212,23 +221,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    sketch = F.arrow_udf(sketches, SKETCH)("text").alias("sketch")
     sketched = stored(
-        texts.select("doc_id", F.arrow_udf(sketches, SKETCH)("text").alias("sketch")).select("doc_id", "sketch.*"),
+        texts.select("doc_id", (F.length("text") / 6).alias("length"), sketch).select("doc_id", "length", "sketch.*"),
         "sketches",
     )
+    first = F.min(F.struct(F.col("doc_id").alias("node"), "n_shingles", "length", "minhash", "bands"))
     classes = stored(
-        sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")), "classes"
+        sketched.where("n_shingles > 0 and doc_id is not null")
+        .groupBy("set_key")
+        .agg(first.alias("first"))
+        .select("set_key", "first.*"),
+        "classes",
     )
-    nodes = sketched.join(classes.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node")
-    banded = nodes.select(F.explode("bands").alias("band"), "node", "n_shingles", "minhash", F.lit(1).alias("one"))
+    banded = classes.select(F.explode("bands").alias("band"), "node", "n_shingles", "minhash", F.lit(1).alias("one"))
     groups = connected_components(compare_in_groups(banded, "band", "one", BLOCK_ROWS, candidates))
-    members = stored(
-        texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-        .withColumn("length", F.length("text") / 6)
-        .withColumnRenamed("doc_id", "node"),
-        "candidate-texts",
-    )
-    links = compare_in_groups(members, "component", "length", BLOCK_SHINGLES, confirmed)
+    members = groups.join(classes.select("node", "length"), "node")
+    texts = texts.withColumnRenamed("doc_id", "node")
+    links = compare_in_groups(members, "component", "length", BLOCK_SHINGLES, confirmed, texts)
     components = connected_components(links)
     found = classes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketched.join(found, "set_key", "left").select(
