@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 450_000
 #: Stands for the rank of two parts that no merge joins.
 NO_MERGE = np.int32(2**31 - 1)
 #: Words of more bytes keep their ranks in a heap, as scanning an array again and again would take too long.
@@ -29,6 +29,8 @@ LONG_WORD = 400
 TOGETHER = 4096
 #: Characters of text whose new words are encoded together.
 STRETCH = 8_000_000
+#: Texts whose tokens a worker holds before it hands them on.
+ROWS = 2_000
 
 TOKENS = "struct<token_ids: array<int>, decoded: string>"
 
@@ -155,7 +157,8 @@ class Encoder(dict):
     """Encodes texts, remembering the ids of what stood between two spaces.
 
     Words end before a space that another character follows, so texts are cut there first. Ids are
-    remembered as the bytes of 32-bit integers, which are quick to join.
+    remembered as the bytes of 32-bit integers, which are quick to join. A word that begins with a
+    space is remembered once, by what follows the space; all others are in ``known``.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -175,6 +178,25 @@ class Encoder(dict):
             return [text[:-1], text[-1]]
         return self.split(text)
 
+    def place(self, word: str) -> tuple[dict[str, bytes], str]:
+        """The table that remembers a word, and the word's key in it."""
+        return (self, word[1:]) if word[0] == " " and word[1:2] and not word[1].isspace() else (self.known, word)
+
+    def joined(self, words: list[str]) -> bytes:
+        """Ids of words that are all remembered."""
+        return b"".join(table[key] for table, key in map(self.place, words))
+
+    def remembers(self, word: str) -> bool:
+        table, key = self.place(word)
+        return key in table
+
+    def remember(self, words: list[str]) -> None:
+        """Encode words side by side."""
+        spelled = {word.encode(): word for word in words}
+        for word, ids in self.vocabulary.encode_words([*spelled]).items():
+            table, key = self.place(spelled[word])
+            table[key] = ids
+
     def learn(self, texts: list[str]) -> None:
         """Encode the new words of some texts side by side."""
         if len(self) + len(self.known) > REMEMBERED:
@@ -186,18 +208,16 @@ class Encoder(dict):
             firsts.add(first)
             rest.update(others)
         new = {after: self.words(" " + after) for after in rest - self.keys() if after and not after[0].isspace()}
-        words = {word for own in [*new.values(), *map(self.words, firsts)] for word in own} - self.known.keys()
-        spelled = {word.encode(): word for word in words}
-        self.known |= {spelled[word]: ids for word, ids in self.vocabulary.encode_words([*spelled]).items()}
-        self |= {after: b"".join(map(self.known.__getitem__, own)) for after, own in new.items()}
+        words = {word for own in [*new.values(), *map(self.words, firsts)] for word in own}
+        self.remember([word for word in words if not self.remembers(word)])
+        self |= {after: self.joined(own) for after, own in new.items() if len(own) > 1}
 
     def packed(self, text: str) -> bytes:
         """Ids of a stretch of text that begins and ends at word boundaries."""
         words = self.words(text)
-        for word in words:
-            if word not in self.known:
-                self.known[word] = next(iter(self.vocabulary.encode_words([word.encode()]).values()))
-        return b"".join(map(self.known.__getitem__, words))
+        if new := [word for word in words if not self.remembers(word)]:
+            self.remember(new)
+        return self.joined(words)
 
     def __missing__(self, after_space: str) -> bytes:
         if not after_space or after_space[0].isspace():
@@ -224,7 +244,6 @@ class Encoder(dict):
         ]
         return np.frombuffer(b"".join(ids), np.int32)
 
-
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         waiting, size = [], 0
@@ -260,9 +279,9 @@ def encoded(text: Column, definition: str) -> Column:
     @F.arrow_udf(TOKENS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(definition)
-        for batch in batches:
+        for part in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
             lengths, ids, texts = [0], [], []
-            for own in encoder.encode_all(value.as_py() or "" for value in batch):
+            for own in encoder.encode_all(value.as_py() or "" for value in part):
                 ids.append(own)
                 lengths.append(len(own))
                 texts.append(encoder.vocabulary.decode(own))
