@@ -8,7 +8,7 @@ import xxhash
 #: Words in a shingle.
 WORDS = 5
 #: Hashed words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
