@@ -18,6 +18,9 @@ from loadshape.llm.near_copies import drop_near_copies
 from loadshape.llm.queries import table, tokenizer_definition, toxicity_labels
 from loadshape.llm.storage import stored
 
+#: Near duplicates share so many of 100 different shingles, or more.
+SIMILARITY = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
@@ -32,7 +35,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, similarity=SIMILARITY)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,7 +116,7 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copied_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near duplicates and whether it stays."""
-    return near_copies(table(spark, folder, "documents"))
+    return near_copies(table(spark, folder, "documents"), similarity=85)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

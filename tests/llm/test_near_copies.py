@@ -18,14 +18,14 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def all_pairs(texts):
+def all_pairs(texts, similarity=85):
     """Smallest reachable id of each text, by comparing every pair."""
     sets = list(map(shingles, texts))
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
     return label
@@ -57,6 +57,14 @@ def test_equals_comparison_of_all_pairs(spark, copied_texts, monkeypatch, limits
     assert found == {i: (len(shingles(t)), labels[i], labels[i] == i) for i, t in enumerate(copied_texts)}
 
 
+def test_similarity_decides_which_copies_are_linked(spark, copied_texts):
+    frame = spark.createDataFrame(list(enumerate(copied_texts)), "doc_id long, text string")
+    labels = all_pairs(copied_texts, 80)
+    assert labels != all_pairs(copied_texts)
+    assert {r.doc_id: r.component_id for r in near_copies(frame, similarity=80).collect()} == dict(enumerate(labels))
+    assert {r.doc_id for r in drop_near_copies(frame, similarity=80).collect()} == set(labels)
+
+
 def test_dropping_keeps_one_of_each_group(odd_documents, no_documents, odd_texts):
     kept = drop_near_copies(odd_documents)
     assert kept.columns == odd_documents.columns
