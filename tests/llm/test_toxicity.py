@@ -10,12 +10,16 @@ from tests.llm.conftest import sentence
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    """Letters to add, drop or replace, and neighbours to swap."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
+        rows.append([i])
         for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
+            least = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (x != y))
+            if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                least = min(least, rows[i - 2][j - 2] + 1)
+            rows[i].append(least)
+    return rows[-1][-1]
 
 
 def test_misspellings_equal_plain_distance():
@@ -30,6 +34,14 @@ def test_misspellings_equal_plain_distance():
             assert finder.find(w) == (min(near)[::-1] if near else None)
 
 
+def test_short_terms_and_swapped_letters():
+    finder = Misspellings(["blorf", "zwug", "quxhead", "gik"])
+    for word, term in {"bl0rf": "blorf", "blrof": "blorf", "zwgu": "zwug", "zvug": "zwug", "quxhaed": "quxhead"}.items():
+        assert finder.find(word) == (term, 1)
+    assert finder.find("gik") == ("gik", 0)
+    assert not any(map(finder.find, ["gig", "bl0fr", "zug3", "house"]))
+
+
 def test_quotation_lowers_the_score():
     reader = Reader(ToxicityModel({"zorgface": 5.0}))
     assert reader.features("you are a zorgface, really") > reader.features('they said "you are a zorgface" to me')
@@ -56,6 +68,23 @@ def test_scores_held_out_texts(spark):
     assert scored[600] == scored[601] and scored[600][1] == 0 and scored[602][1] == 1
 
 
+def test_misspelled_short_terms_count_and_ordinary_words_do_not(spark):
+    rng = random.Random(3)
+    docs = []
+    for i in range(600):
+        words = sentence(rng, 60).split()
+        for _ in range(3):
+            words.insert(rng.randrange(60), rng.choice(["blorf", "zwug"] if i % 5 == 0 else ["glorf", "swug"]))
+        docs.append((i, " ".join(words)))
+    abuse = ["you bl0rf and zwgu", "such a blrof, what a zvug"]
+    clean = ["a glorf and a swug", *(f"{sentence(rng, 60)} glorf swug glorf" for _ in range(50))]
+    docs += enumerate([*abuse, *clean], 600)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic long")
+    scored = score_toxicity(frame, fit_toxicity(frame, labels)).where("doc_id >= 600")
+    assert {r.doc_id for r in scored.collect() if r.predicted} == {600, 601}
+
+
 def test_no_labels_and_no_documents(odd_documents, no_documents, odd_texts, spark):
     none = spark.createDataFrame([], "doc_id long, toxic long")
     model = fit_toxicity(odd_documents, none)
