@@ -3,7 +3,7 @@
 Patterns find the identifiers: e-mail and network addresses, card and phone numbers. Whether a
 word near one discloses it is a question of information: over the whole corpus, pointwise mutual
 information tells how much of an identifier's own information the word conveys. Words
-above a threshold are treated as personal data too.
+above a threshold are treated as personal data too, wherever they stand in a text with the identifier.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ NEAR = 80
 WORD = regex.compile(r"\p{L}{3,}")
 
 FOUND = (
-    "struct<spans: array<struct<kind: string, start: int, end: int>>,"
-    " near: array<struct<identifier: string, word: string, start: int, end: int, context: string>>>"
+    "struct<spans: array<struct<kind: string, start: int, end: int>>, identifiers: array<string>,"
+    " near: array<struct<identifier: string, word: string, context: string>>>"
 )
+WORDS = "array<struct<word: string, places: array<struct<start: int, end: int>>>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,23 +87,54 @@ def words_near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         for m in WORD.finditer(text, low, high):
             whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
             if whole and not any(a < m.end() and m.start() < b for a, b in taken if b > low and a < high):
-                word = {"word": m[0].lower(), "start": m.start(), "end": m.end()}
-                out.append(word | {"identifier": text[start:end], "context": context})
+                out.append({"identifier": text[start:end], "word": m[0].lower(), "context": context})
     return out
 
 
+def words_outside(text: str) -> list[dict]:
+    """Every different word of a text, with all places where it is no part of an identifier."""
+    taken = sorted(span[1:] for span in identifiers_in(text))
+    places: dict[str, list[dict]] = {}
+    first, reach = 0, 0
+    for m in WORD.finditer(text):
+        while first < len(taken) and taken[first][0] < m.end():
+            reach = max(reach, taken[first][1])
+            first += 1
+        if reach <= m.start():
+            places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
+    return [{"word": word, "places": where} for word, where in places.items()]
+
+
+def located_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The words of each text and their places; null counts as the empty text."""
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    kind = pa.list_(pa.struct([("word", pa.string()), ("places", places)]))
+    for batch in batches:
+        yield pa.array([words_outside(text.as_py() or "") for text in batch], kind)
+
+
 def identifiers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Identifiers of each text and the words near them; null counts as the empty text."""
     span = [("start", pa.int32()), ("end", pa.int32())]
-    near = [("identifier", pa.string()), ("word", pa.string()), *span, ("context", pa.string())]
-    kind = pa.struct([("spans", pa.list_(pa.struct([("kind", pa.string()), *span]))), ("near", pa.list_(pa.struct(near)))])
+    near = [("identifier", pa.string()), ("word", pa.string()), ("context", pa.string())]
+    kind = pa.struct(
+        [
+            ("spans", pa.list_(pa.struct([("kind", pa.string()), *span]))),
+            ("identifiers", pa.list_(pa.string())),
+            ("near", pa.list_(pa.struct(near))),
+        ]
+    )
     for batch in batches:
         rows = []
         for value in batch:
             text = value.as_py() or ""
             spans = identifiers_in(text)
             rows.append(
-                {"spans": [{"kind": k, "start": a, "end": b} for k, a, b in spans], "near": words_near(text, spans)}
+                {
+                    "spans": [{"kind": k, "start": a, "end": b} for k, a, b in spans],
+                    "identifiers": sorted({text[a:b] for _, a, b in spans}),
+                    "near": words_near(text, spans),
+                }
             )
         yield pa.array(rows, kind)
 
@@ -126,6 +158,7 @@ def find_personal_data(
     contexts, and if their pointwise mutual information reaches the share ``disclosure`` of the
     identifier's information content. Probabilities are document frequencies over the whole
     corpus. Copies repeat a context, so copying a text makes none of its words disclosing.
+    A disclosing word is marked at every place in the texts that hold its identifier, however far away.
 
     Null and empty texts have no spans. An empty table gives an empty result; other columns
     are ignored. Ids are expected to be unique.
@@ -134,7 +167,7 @@ def find_personal_data(
     """
     found = stored(
         docs.select(F.col(id_col).alias("doc_id"), F.arrow_udf(identifiers, FOUND)(F.col(text_col)).alias("found")).select(
-            "doc_id", "found.spans", "found.near"
+            "doc_id", "found.spans", "found.identifiers", "found.near"
         ),
         "identifiers",
     )
@@ -150,16 +183,31 @@ def find_personal_data(
     frequency = near.groupBy("identifier").agg(F.countDistinct("doc_id").alias("n_identifier"))
     content = F.log2(n_docs / F.col("n_identifier"))
     information = F.log2(F.col("n_both") * float(n_docs) / (F.col("n_identifier") * F.col("n_word")))
-    disclosing = (
+    disclosing = stored(
         pairs.join(frequency, "identifier")
         .join(document_frequencies(docs, text_col), "word")
         .where((content > 0) & (information >= disclosure * content))
-        .select("identifier", "word")
+        .select("identifier", "word"),
+        "disclosing",
+    )
+    holders = stored(
+        found.select("doc_id", F.explode("identifiers").alias("identifier"))
+        .join(disclosing.select("identifier").distinct(), "identifier")
+        .groupBy("doc_id")
+        .agg(F.collect_list("identifier").alias("identifiers")),
+        "disclosed",
+    )
+    words = (
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        .join(holders, "doc_id")
+        .select("doc_id", "identifiers", F.explode(F.arrow_udf(located_words, WORDS)("text")).alias("found"))
+        .select("doc_id", F.explode("identifiers").alias("identifier"), "found.*")
     )
     terms = (
-        near.join(disclosing, ["identifier", "word"])
+        words.join(disclosing, ["identifier", "word"])
+        .select("doc_id", F.explode("places").alias("place"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms"))
+        .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "place.start", "place.end")).alias("terms"))
     )
     return found.join(terms, "doc_id", "left").select(
         "doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans")

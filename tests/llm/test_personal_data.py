@@ -47,6 +47,17 @@ def test_words_that_go_with_one_identifier_are_found(spark):
     assert all([s.kind for s in r.spans].count("email") == (r.doc_id >= 60) for r in rows)
 
 
+def test_disclosing_words_are_marked_in_the_whole_text(spark):
+    filler = "some more of the usual words of the house " * 20
+    texts = [f"filler number {i} with the usual words of the house" for i in range(60)]
+    texts += [f"please write {w} to Zebulon at zeb@example.org about the {w} house" for w in ("now", "soon", "later")]
+    texts += [f"Dear Zebulon, {filler} ZEBULON! {filler} zeb@example.org", f"Dear Zebulon, {filler}"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    terms = {r.doc_id: sorted(texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term") for r in rows}
+    assert terms[63] == ["ZEBULON", "Zebulon"] and terms[64] == []
+    assert all("Zebulon" in terms[i] for i in (60, 61, 62))
+
+
 def test_copies_disclose_nothing_new(spark):
     texts = ["mail Zebulon at zeb@example.org today"] * 5 + ["other words"] * 20
     rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
