@@ -12,12 +12,15 @@ from loadshape.llm.byte_pairs import encode_documents
 from loadshape.llm.conversations import format_conversations
 from loadshape.llm.decontamination import find_leaks
 from loadshape.llm.exact_copies import exact_copies
+from loadshape.llm.filter_audit import audit_filters, mark_later_copies, text_rules
 from loadshape.llm.hidden_markov import score_documents
 from loadshape.llm.near_copies import near_copies
 from loadshape.llm.personal_data import find_personal_data
+from loadshape.llm.quality import fit_quality, score_quality
 from loadshape.llm.secret_scan import find_secrets
 from loadshape.llm.sharding import assign_shards
 from loadshape.llm.spans import count_of, listed, of_kinds
+from loadshape.llm.storage import stored
 from loadshape.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -124,3 +127,29 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 7) == 2
     scored = score_documents(table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order of them.
+
+    A: few words, B: repeated words, C: capitals, D: symbols, E: a copy of a document with a smaller id.
+    """
+    docs = table(spark, folder, "documents")
+    rules = text_rules(F.col("text"))
+    letters = dict(zip("ABCD", (rules["short"], rules["repetitive"], rules["capitals"], rules["symbols"])))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    judged = docs.select("doc_id", F.col("lang").alias("part"), digest, *(rule.alias(c) for c, rule in letters.items()))
+    marks = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = mark_later_copies(stored(judged, "text-rules"), "digest", "E").join(marks, "doc_id", "left")
+    audit = audit_filters(judged, "ABCDE", ["good", "toxic"])
+    return audit.select("part", F.array_join("filters", "").alias("filter_order"), *audit.columns[2:])
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether its label was held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = remainder(F.col("doc_id"), 3) == 1
+    scored = score_quality(docs, fit_quality(docs, table(spark, folder, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
