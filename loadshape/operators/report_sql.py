@@ -360,6 +360,27 @@ SELECT feeder, read_date, CAST(arg_max(hour, (total, -hour)) AS INTEGER) AS peak
        CASE WHEN max(total) > 0 THEN sum(total) / 24 / max(total) END AS load_factor
 FROM hourly GROUP BY 1, 2""")
 
+ATTACH_LATEST_TEMPERATURE_SQL = _with_clean("""
+, known AS (
+    SELECT station_id, read_date + to_hours(hour) AS at, avg(temperature) AS temperature
+    FROM clean WHERE station_id IS NOT NULL GROUP BY 1, 2
+), lost AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY meter_id, read_date, hour
+            ORDER BY received_at DESC, reading DESC, station_id DESC NULLS LAST) AS rn
+        FROM meter_readings
+        WHERE hour BETWEEN 0 AND 23 AND isfinite(reading) AND NOT coalesce(isfinite(temperature), false))
+    WHERE rn = 1
+)
+SELECT l.meter_id, l.read_date, l.hour, any_value(l.reading) AS reading, any_value(l.station_id) AS station_id,
+       max_by(k.temperature, k.at) AS temperature,
+       min(date_diff('hour', k.at, l.read_date + to_hours(l.hour)))::INT AS age_hours
+FROM lost l ANTI JOIN clean c USING (meter_id, read_date, hour)
+LEFT JOIN known k ON k.station_id = l.station_id
+     AND k.at BETWEEN l.read_date + to_hours(l.hour - 6) AND l.read_date + to_hours(l.hour)
+GROUP BY 1, 2, 3""")
+
 ORACLES = {
     "curate_readings": CURATE_READINGS_SQL,
     "degree_features": DEGREE_FEATURES_SQL,
@@ -402,4 +423,5 @@ ORACLES = {
     "thermal_load": THERMAL_LOAD_SQL,
     "reading_quality_report": READING_QUALITY_REPORT_SQL,
     "feeder_peak_load_factor": FEEDER_PEAK_LOAD_FACTOR_SQL,
+    "attach_latest_temperature": ATTACH_LATEST_TEMPERATURE_SQL,
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadshape.functions.validity import finite
 from loadshape.operators import profiles as learning_ops
-from loadshape.operators import synthesis
+from loadshape.operators import synthesis, weather
 from loadshape.operators.estimation import compare_series
 from loadshape.operators.cleaning import clean_readings
 from loadshape.plans.common import READING_COLUMNS, publish
@@ -24,6 +24,7 @@ from loadshape.sources.text import (
     read_profile_text,
     read_temperature_text,
     series_lines,
+    temperature_lines,
     write_lines,
 )
 from loadshape.sources.versions import try_read
@@ -297,3 +298,16 @@ def export_series_text(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_path(spark, "series-text")
     write_lines(series_lines(clean), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
+
+
+def build_temperature_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free hourly temperature for every station, so that series can be generated for its climate.
+
+    Each station's trace is also written as one text line, which ``generate_series_from_files`` can read.
+    """
+    measured = publish(weather.measured_temperatures(tables.meter_readings(spark, folder)), fresh_path(spark, "measured"))
+    built = weather.station_temperatures(measured, tables.weather_stations(spark, folder))
+    temperatures = publish(built, fresh_path(spark, "station-temperatures"))
+    target = fresh_path(spark, "temperatures-text")
+    temperature_lines(temperatures).write.partitionBy("station_id").text(target)
+    return temperatures

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadshape.operators import features, profiles
+from loadshape.operators import features, profiles, robust
 from loadshape.operators.cleaning import clean_readings
 from loadshape.plans.common import READING_COLUMNS, clean_from_folder, publish
 from loadshape.plans.curation import latest_file_rows
@@ -40,6 +40,11 @@ def fit_hourly_models(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.fit_hourly_models(clean_from_folder(spark, folder))
 
 
+def fit_robust_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Load models per meter and hour that spikes in the feed don't distort."""
+    return robust.fit_robust_models(clean_from_folder(spark, folder))
+
+
 def complete_models(spark: SparkSession, folder: str) -> DataFrame:
     """A model with a status for every meter and hour that has clean readings."""
     return profiles.complete_models(clean_from_folder(spark, folder))

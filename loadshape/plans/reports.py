@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.operators import energy, estimation, models, profiles, quality
+from loadshape.operators import energy, estimation, levels, models, profiles, quality, weather
 from loadshape.plans.common import STATION_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
@@ -294,3 +294,14 @@ def tariff_time_of_use_split(spark: SparkSession, folder: str) -> DataFrame:
     return energy.tariff_time_of_use_split(
         clean_from_folder(spark, folder), tables.meter_registry(spark, folder), spark.read.parquet(f"{folder}/tariff_periods.parquet")
     )
+
+
+def attach_latest_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that came without a temperature, with their station's latest one of the last six hours."""
+    slots = publish(weather.reading_slots(tables.meter_readings(spark, folder)), fresh_path(spark, "reading-slots"))
+    return weather.attach_latest_temperature(slots)
+
+
+def usage_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a household's weather-normalised use settled at a new level."""
+    return levels.usage_level_changes(profiles.activity_load(clean_from_folder(spark, folder)))

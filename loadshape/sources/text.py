@@ -58,6 +58,17 @@ def series_lines(series: DataFrame) -> DataFrame:
     )
 
 
+def temperature_lines(temperatures: DataFrame) -> DataFrame:
+    """One ``line`` per station: its hourly temperatures in order of time, separated by ``|``.
+
+    A line of it is a seed for :func:`read_temperature_text`.
+    """
+    hours = F.sort_array(F.collect_list(F.struct("read_date", "hour", "temperature")))
+    traces = temperatures.groupBy("station_id").agg(hours.alias("hours"))
+    values = F.transform("hours", lambda h: h["temperature"].cast("string"))
+    return traces.select("station_id", F.array_join(values, "|").alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write text lines; an existing target is an error."""
     lines.write.mode("errorifexists").text(path)

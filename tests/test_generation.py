@@ -145,3 +145,29 @@ def test_dense_index_numbers_rows_in_order_across_partitions(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     assert got == [(pid, pos) for pos, pid in enumerate(ids)]
+
+
+def test_thermal_parameters_cover_their_ranges(spark):
+    n = 40_000
+    drawn = synthesis.thermal_parameters(synthesis.meter_range(spark, n), 3).toPandas()
+    assert sorted(drawn["x1"].unique()) == list(range(10, 16))
+    assert sorted((drawn["x2"] - drawn["x1"]).unique()) == list(range(4, 13))
+    for values, k in ((drawn["x1"], 6), (drawn["x2"] - drawn["x1"], 9)):
+        share = values.value_counts() / n
+        assert np.allclose(share, 1 / k, atol=5 * math.sqrt(1 / k / n))
+    # |Z / 1.5| for a standard normal Z: its share below each quantile follows from the normal distribution.
+    for quantile in (0.1, 0.5, 1.0, 1.5, 2.5):
+        assert abs((drawn["y0"] * 1.5 < quantile).mean() - math.erf(quantile / math.sqrt(2))) < 5 / math.sqrt(n)
+    assert abs(np.corrcoef(drawn[["x1", "y0"]].T)[0, 1]) < 5 / math.sqrt(n)
+
+
+@pytest.mark.parametrize("sigma", [0.1, "profile"])
+def test_activity_noise_has_the_stated_spread(spark, sigma):
+    means, stddevs = [5.0 + h for h in range(24)], [0.05 * (h + 1) for h in range(24)]
+    profiles = spark.createDataFrame([(1, means, stddevs)], "profile_id BIGINT, means ARRAY<DOUBLE>, stddevs ARRAY<DOUBLE>")
+    meters = synthesis.assign_profiles(synthesis.meter_range(spark, 200), profiles, 1)
+    drawn = synthesis.synthetic_activity(synthesis.expand_calendar(meters, START, 30), 5, sigma)
+    for row in drawn.groupBy("hour").agg(F.avg("activity").alias("mean"), F.stddev("activity").alias("spread")).collect():
+        spread = stddevs[row.hour] if sigma == "profile" else sigma
+        assert abs(row["mean"] - means[row.hour]) < 5 * spread / math.sqrt(6000)
+        assert abs(row.spread / spread - 1) < 5 / math.sqrt(2 * 6000)
