@@ -117,11 +117,12 @@ def interpolate(known: DataFrame) -> DataFrame:
     """Fill hours without a ``known`` temperature on a line between the station's closest known ones."""
     at = hour_number()
     point = F.when(F.col("known").isNotNull(), F.struct(at.alias("at"), "known"))
-    order = Window.partitionBy("station_id").orderBy("read_date", "hour")
+    station = Window.partitionBy("station_id")
+    # Both windows grow from one end, so each row costs the same.
     around = known.withColumns(
         {
-            "before": F.last(point, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-            "after": F.first(point, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)),
+            "before": F.last(point, ignorenulls=True).over(station.orderBy(at)),
+            "after": F.last(point, ignorenulls=True).over(station.orderBy(at.desc())),
         }
     )
     part = (at - F.col("before.at")) / F.nullif(F.col("after.at") - F.col("before.at"), F.lit(0))
