@@ -7,7 +7,8 @@ adds them up, and the driver turns the sums, whose number is fixed, into the nex
 The vocabulary may grow without bound. The most frequent words have emission
 probabilities of their own; the others share one per ending. Within an ending, a word's
 probability follows from its count by absolute discounting, and the discounted mass is left for
-words never seen. Counts of rare words stay in a table that documents are joined with.
+words never seen. Frequent words leave a share to the endings in the same way, so that new words get
+theirs in a small vocabulary too. Counts of rare words stay in a table that documents are joined with.
 """
 
 from __future__ import annotations
@@ -121,8 +122,11 @@ class Model:
         out[order] = likelihood
         return out, firsts, active, alphas, scales
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Expected counts: a row for each symbol, then one for each state's moves, then first states."""
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Expected counts: a row for each symbol, then one for each state's moves, then first states.
+
+        ``begins`` tells which sequences begin a text; only these have a first state.
+        """
         _, firsts, active, alphas, scales = self.walk(symbols, lengths, keep=True)
         states = len(self.start)
         moves = np.zeros((states, states))
@@ -137,30 +141,43 @@ class Model:
                 beta[:m] = arriving @ self.moves.T
             shares = alphas[at] * beta[: active[t]]
             alphas[at] = shares / shares.sum(1, keepdims=True)
-        first = alphas[firsts].sum(0)
+        first = alphas[(np.cumsum(lengths) - lengths)[begins]].sum(0)
         emitted = [np.bincount(symbols, alphas[:, s], len(self.emits)) for s in range(states)]
         return np.vstack([np.array(emitted).T, moves * self.moves, first[None, :]])
 
-    def improved(self, counts: np.ndarray, overall: np.ndarray) -> Model:
-        """The model that fits expected counts best, smoothed; ``overall`` are the symbols' shares of the corpus."""
+    def improved(self, counts: np.ndarray, overall: np.ndarray, unseen: np.ndarray) -> Model:
+        """The model that fits expected counts best, smoothed.
+
+        ``overall`` are the symbols' shares of the corpus, ``unseen`` the probability that each keeps for words
+        that the frequent ones leave room for.
+        """
         states = len(self.start)
         emitted = counts[: -states - 1] + PRIOR * overall[:, None]
+        emitted = emitted / emitted.sum(0) * (1 - unseen.sum()) + unseen[:, None]
         moves, start = counts[-states - 1 : -1] + 0.1, counts[-1] + 0.1
-        return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emitted / emitted.sum(0))
+        return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emitted)
+
 
+def stretches(codes: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sequences cut into stretches of bounded length, gathered to groups of bounded size.
 
-def stretches(codes: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sequences cut into stretches of bounded length, gathered to groups of bounded size."""
-    waiting, size = [], 0
+    Yields the stretches one after the other, their lengths, and whether each begins a sequence.
+    """
+
+    def group() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.concatenate(waiting), np.fromiter(map(len, waiting), np.int64), np.array(begins)
+
+    waiting, begins, size = [], [], 0
     for own in codes:
         for i in range(0, len(own), STRETCH):
             waiting.append(own[i : i + STRETCH])
+            begins.append(i == 0)
             size += len(waiting[-1])
             if size >= TOGETHER:
-                yield np.concatenate(waiting), np.fromiter(map(len, waiting), np.int64)
-                waiting, size = [], 0
+                yield group()
+                waiting, begins, size = [], [], 0
     if waiting:
-        yield np.concatenate(waiting), np.fromiter(map(len, waiting), np.int64)
+        yield group()
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +192,12 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([hashes, endings, pa.array(counts.values(), pa.int64())], ["word", "ending", "n"])
 
 
-def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame, int]:
-    """The lexicon, the symbols' shares of the corpus, corrections for rare words, and the number of tokens."""
+def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, np.ndarray, DataFrame, int]:
+    """What the corpus tells of words.
+
+    Returns the lexicon, the symbols' shares of the corpus, what each symbol keeps for unseen words beyond that,
+    corrections for rare words, and the number of tokens.
+    """
     totals = counts.agg(
         F.sum("n").alias("tokens"),
         F.count("*").alias("words"),
@@ -193,8 +214,10 @@ def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame, i
         by_ending[row.ending] = row.n, row.words
     np.subtract.at(by_ending, top["ending"].to_numpy(int)[:own], np.column_stack([top["n"][:own], np.ones(own)]))
     total, different = by_ending.T
-    unseen = np.where(total > 0, discount * different, 1.0)
-    total = np.maximum(total, 1.0)
+    # As each rare word leaves a discount to the unseen ones of its ending, so does each frequent one.
+    given = discount * (np.bincount(top["ending"].to_numpy(int)[:own], minlength=ENDINGS) + 1.0)
+    unseen = discount * different + given
+    total = total + given
 
     number, kind = top["n"].to_numpy(float), top["ending"].to_numpy(int)
     rank = np.arange(len(top))
@@ -210,6 +233,8 @@ def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame, i
     overall = np.zeros(OWN + ENDINGS)
     overall[:own], overall[OWN:] = number[:own], by_ending[:, 0]
     overall = (overall + 0.01) / (overall + 0.01).sum()
+    kept = np.zeros(OWN + ENDINGS)
+    kept[OWN:] = given / (tokens + given.sum())
 
     rare = counts
     if len(top) == FREQUENT:
@@ -221,18 +246,19 @@ def describe_words(counts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame, i
     gains = rare.select(
         "word", F.log10(F.col("n") + 1).alias("base_gain"), F.log10((F.col("n") - discount) / left).alias("gain")
     )
-    return lexicon, overall, gains, tokens
+    return lexicon, overall, kept, gains, tokens
 
 
-def first_model(codes: list[np.ndarray], lexicon: Lexicon, overall: np.ndarray) -> Model:
+def first_model(codes: list[np.ndarray], lexicon: Lexicon, overall: np.ndarray, unseen: np.ndarray) -> Model:
     """A rough model from a few documents: states differ at random at first and are then trained."""
     rng = np.random.default_rng(3)
     emits = overall[:, None] * rng.gamma(2.0, size=(len(overall), STATES))
     moves = np.full((STATES, STATES), 0.02) + np.eye(STATES)
-    model = Model(np.full(STATES, 1 / STATES), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
+    emits = emits / emits.sum(0) * (1 - unseen.sum()) + unseen[:, None]
+    model = Model(np.full(STATES, 1 / STATES), moves / moves.sum(1, keepdims=True), emits)
     for _ in range(START_PASSES if codes else 0):
-        counts = sum(model.expected_counts(lexicon.symbols[own], lengths) for own, lengths in stretches(codes))
-        model = model.improved(counts, overall)
+        counts = sum(model.expected_counts(lexicon.symbols[own], *shape) for own, *shape in stretches(codes))
+        model = model.improved(counts, overall, unseen)
     return model
 
 
@@ -255,15 +281,15 @@ def code_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.mapInArrow(code, "doc_id bigint, training boolean, codes array<int>, rare array<bigint>")
 
 
-def improve(coded: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarray) -> Model:
+def improve(coded: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarray, unseen: np.ndarray) -> Model:
     """One pass of Baum-Welch over all coded texts."""
     names = [f"s{s}" for s in range(STATES)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(model.emits) + STATES + 1, STATES))
         texts = (codes.values.to_numpy() for batch in batches for codes in batch["codes"])
-        for own, lengths in stretches(texts):
-            total += model.expected_counts(lexicon.symbols[own], lengths)
+        for own, *shape in stretches(texts):
+            total += model.expected_counts(lexicon.symbols[own], *shape)
         rows = total.any(1).nonzero()[0]
         columns = [pa.array(rows, pa.int32()), *(pa.array(total[rows, s]) for s in range(STATES))]
         yield pa.RecordBatch.from_arrays(columns, ["item", *names])
@@ -272,7 +298,7 @@ def improve(coded: DataFrame, model: Model, lexicon: Lexicon, overall: np.ndarra
     rows = sums.groupBy("item").agg(*(F.sum(s).alias(s) for s in names)).toArrow().to_pandas()
     counts = np.zeros((len(model.emits) + STATES + 1, STATES))
     counts[rows["item"].to_numpy(int)] = rows[names].to_numpy(float)
-    return model.improved(counts, overall)
+    return model.improved(counts, overall, unseen)
 
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -325,7 +351,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")),
         "word-counts",
     )
-    lexicon, overall, gains, tokens = describe_words(counts)
+    lexicon, overall, unseen, gains, tokens = describe_words(counts)
     coded = stored(code_texts(texts, lexicon), "coded-texts")
     learned = coded.where("training")
     start = (
@@ -335,9 +361,9 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         .limit(START_DOCUMENTS)
         .collect()
     )
-    model = first_model([np.array(row.codes, np.int32) for row in start], lexicon, overall)
+    model = first_model([np.array(row.codes, np.int32) for row in start], lexicon, overall, unseen)
     for _ in range(PASSES if tokens else 0):
-        model = improve(learned, model, lexicon, overall)
+        model = improve(learned, model, lexicon, overall, unseen)
 
     scored = score_texts(coded, model, lexicon)
     rare = (

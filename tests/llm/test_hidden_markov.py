@@ -44,13 +44,16 @@ def test_likelihood_and_expected_counts_equal_sums_over_all_paths(model):
                 expected[symbols[i], state] += p / total
                 if i:
                     expected[5 + states[i - 1], state] += p / total
-    assert np.allclose(model.expected_counts(flat, lengths), expected)
+    found = model.expected_counts(flat, lengths, np.ones(4, bool))
+    assert np.allclose(found, expected)
+    later = model.expected_counts(flat, lengths, np.zeros(4, bool))
+    assert np.allclose(later[:-1], expected[:-1]) and not later[-1].any()
 
 
-@pytest.mark.parametrize("frequent", [500_000, 40])
-def test_counts_and_held_out_likelihood(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, own", [(500_000, 30), (40, 30), (500_000, 30_000)])
+def test_counts_and_held_out_likelihood(spark, monkeypatch, frequent, own):
     monkeypatch.setattr(module, "FREQUENT", frequent)
-    monkeypatch.setattr(module, "OWN", 30)
+    monkeypatch.setattr(module, "OWN", own)
     rng = random.Random(6)
     tongues = [[a + b for a in x for b in y] for x, y in ((["ba", "be", "bi"], "lmnrst"), (["ka", "ko", "ku"], "vwxyz"))]
     docs = [(i, " ".join(rng.choices(tongues[i % 2], k=rng.randint(1, 60)) + [f"Rare{rng.randint(0, 300)}"])) for i in range(400)]
@@ -74,3 +77,12 @@ def test_odd_rows(odd_documents, no_documents, odd_texts):
     assert len(rows) == len(odd_texts) and all(r.score <= 0 for r in rows)
     assert score_documents(odd_documents, F.lit(False)).count() == len(odd_texts)
     assert score_documents(no_documents, F.lit(True)).count() == 0
+
+
+def test_probabilities_of_words_add_up():
+    """Whatever the states, all known words and one unseen word per ending have a probability of 1 together."""
+    rng = np.random.default_rng(3)
+    unseen = np.array([0.0, 0.0, 0.1, 0.05])
+    model = Model(np.ones(2) / 2, np.ones((2, 2)) / 2, np.ones((4, 2)) / 4)
+    better = model.improved(rng.random((4 + 2 + 1, 2)) * 9, np.ones(4) / 4, unseen)
+    assert np.allclose(better.emits.sum(0), 1) and (better.emits >= unseen[:, None]).all()
