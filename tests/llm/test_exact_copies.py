@@ -37,3 +37,9 @@ def test_dropping_keeps_the_smallest_id_and_all_columns(odd_documents, odd_texts
 
 def test_empty_table(no_documents):
     assert exact_copies(no_documents).count() == 0
+
+
+def test_documents_that_share_an_id(spark):
+    rows = [(1, "a"), (5, "a"), (5, "only here"), (7, "b"), (7, "b"), (None, "c"), (None, "c")]
+    kept = drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a"), (5, "only here"), (7, "b"), (None, "c")], key=str)
