@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per 100 characters of an item.
 EDITS = 6
-#: Shorter items are phrases that clean documents use too; they are not looked for.
-SHORTEST = 40
+#: Shorter items are phrases that documents may come close to by chance; they must stand there unchanged, as whole words.
+SHORT = 40
 #: Characters of items that are looked for at once; more items take further passes.
 BLOCK = 4_000_000
 
@@ -35,7 +35,8 @@ class Item:
 
     def __init__(self, item_id: int | None, text: str, edits: int = EDITS):
         self.item_id, self.text = item_id, text
-        self.budget = len(text) * edits // 100
+        self.whole_words = len(text) < SHORT
+        self.budget = 0 if self.whole_words else len(text) * edits // 100
         self.positions: dict[str, int] = {}
         for i, c in enumerate(text):
             self.positions[c] = self.positions.get(c, 0) | 1 << i
@@ -66,6 +67,11 @@ class Item:
         return best
 
 
+def between_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch neither starts nor ends within a word."""
+    return not (text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum())
+
+
 def piece_automaton(items: list[Item]) -> ahocorasick.Automaton:
     """Finds every piece, with the items that have it and where."""
     holders: dict[str, list[tuple[int, int]]] = {}
@@ -92,6 +98,8 @@ def leaks_in(text: str, items: list[Item], automaton: ahocorasick.Automaton) ->
             if (number, begin) in tried or best.get(number, {"distance": 1})["distance"] == 0:
                 continue
             tried.add((number, begin))
+            if item.whole_words and not between_words(text, begin, last + 1):
+                continue
             low = max(0, begin - item.budget)
             distance, end = item.nearest(text[low : begin + len(item.text) + item.budget])
             if distance <= item.budget and distance < best.get(number, {"distance": distance + 1})["distance"]:
@@ -116,18 +124,19 @@ def leaks(text: Column, items: list[tuple[int | None, str]]) -> Column:
     return search(text)
 
 
+def plain_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield pa.array([plain(text.as_py() or "") for text in batch], pa.string())
+
+
 def item_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
-    """All items of a benchmark, in blocks of a few megabytes; each different text once."""
-    items = (
-        benchmark.where(F.length(text_col) >= SHORTEST)
-        .groupBy(F.col(text_col).alias("text"))
-        .agg(F.min(item_col).cast("long").alias("item_id"))
-    )
+    """All items of a benchmark, in blocks of a few megabytes; of items with one ``plain`` text the smallest id."""
+    texts = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.arrow_udf(plain_texts, "string")(text_col).alias("text"))
+    items = texts.where("text != ''").groupBy("text").agg(F.min("item_id").alias("item_id"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        texts = sorted({plain(row.text): row.item_id for row in rows}.items())
-        yield [(item_id, text) for text, item_id in texts if len(text) >= SHORTEST]
+        yield sorted(((row.item_id, row.text) for row in rows), key=lambda item: item[1])
 
 
 def find_leaks(
@@ -141,8 +150,9 @@ def find_leaks(
     """Find every benchmark item in every whole document.
 
     Case and the amount of white space don't count. An item matches if six edits per 100 of its
-    characters make it equal to a stretch of the document. Items below 40 characters,
-    empty or null are not looked for; of equal items the smallest id is reported. The
+    characters make it equal to a stretch of the document. Items below 40 characters match
+    only unchanged and as whole words; empty ones match nothing. Of items that are equal but for case and
+    white space the smallest id is reported. The
     items go to the tasks in blocks of bounded size, each over all documents; no
     documents are shuffled. Null and empty texts match nothing. Empty tables give an
     empty result; other columns are ignored.

@@ -59,3 +59,10 @@ def test_odd_rows(odd_documents, odd_texts, no_documents, spark):
     assert [(r.doc_id, r.distance) for r in find_leaks(odd_documents, benchmark).collect()] == [(len(odd_texts) - 2, 0)]
     assert find_leaks(no_documents, benchmark).count() == 0
     assert find_leaks(odd_documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_and_equal_items(spark):
+    items = [(7, "What is the  Answer?"), (3, "what IS the answer?"), (5, "Cat"), (4, " \n"), (9, "x y " * 20), (8, "X y " * 20)]
+    docs = [(1, "So what is the\nanswer?"), (2, "what is the answer!"), (3, "concatenate"), (4, "a (CAT)"), (5, "x y " * 25), (6, None)]
+    found = find_leaks(*(spark.createDataFrame(rows, f"{i} long, text string") for rows, i in ((docs, "doc_id"), (items, "item_id"))))
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found.collect()) == [(1, 3, 0), (4, 5, 0), (5, 8, 0)]
