@@ -22,7 +22,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: Tokens of code hosts and package registries: 30 random characters and their CRC-32 in six digits.
 CHECKED = re.compile(r"(?:gh[pousr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
-PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
+#: Private keys between their marks. Line breaks may be written as \\n, and encrypted keys have header lines. A key
+#: whose end is cut off must go on with long runs of its characters.
+BREAK = r"(?:\s|\\[nr])"
+PRIVATE_KEY = re.compile(
+    rf"-----BEGIN (?:[A-Z0-9]+ ){{0,3}}PRIVATE KEY(?: BLOCK)?-----(?:{BREAK}*+[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+"
+    rf"(?:(?:[A-Za-z0-9+/=]|{BREAK})++-----END (?:[A-Z0-9]+ ){{0,3}}PRIVATE KEY(?: BLOCK)?-----|{BREAK}*+(?:[A-Za-z0-9+/=]{{16,}}+{BREAK}*+)++(?:[A-Za-z0-9+/=]++\Z)?)"
+)
 #: Runs of lower-case hexadecimal digits have no keyword; one scan finds them.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 

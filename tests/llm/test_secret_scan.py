@@ -40,6 +40,18 @@ def test_embedded_checksums_are_validated():
     assert secrets_in(bad, automaton) == []
 
 
+def test_private_keys_as_they_are_found_in_files():
+    # The key is made up: random characters in lines of 64.
+    body = "\n".join("".join(random.Random(i).choices(DIGITS + "+/", k=64)) for i in range(6)) + "\nAbc="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n"
+    automaton = keyword_automaton()
+    for key in (begin + body + end, (begin + body + end).replace("\n", "\\n"), begin + headers + body + end, begin + body[:200]):
+        found = [span for span in secrets_in(f"key: {key}", automaton) if span[0] == "private_key"]
+        assert found == [("private_key", 5, 5 + len(key))], key
+    assert secrets_in("Write -----BEGIN PRIVATE KEY----- above the key and do not share it with others", automaton) == []
+
+
 def test_odd_rows(odd_documents, odd_texts, no_documents):
     rows = {row.doc_id: [tuple(s) for s in row.spans] for row in find_secrets(odd_documents).collect()}
     assert {i: sorted(s) for i, s in rows.items()} == {i: plain_search(t or "") for i, t in enumerate(odd_texts)}
