@@ -9,13 +9,16 @@ above a threshold are treated as personal data too, wherever they stand in a tex
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadshape.llm.spans import SPANS, masked
 from loadshape.llm.storage import stored
 
 #: Kinds of personal data, in their order of rank.
@@ -33,9 +36,8 @@ WORD = regex.compile(r"\p{L}{3,}")
 
 FOUND = (
     "struct<spans: array<struct<kind: string, start: int, end: int>>, identifiers: array<string>,"
-    " near: array<struct<identifier: string, word: string, context: string>>>"
+    " near: array<struct<identifier: string, word: string, context: bigint>>>"
 )
-WORDS = "array<struct<word: string, places: array<struct<start: int, end: int>>>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -77,46 +79,48 @@ def identifiers_in(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def words_near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each identifier that are no part of one, with the text around it."""
-    out = []
+def words_outside(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
+    """(start, end, lower-case word) of every word that is no part of an identifier, by one sweep over both."""
     taken = sorted(span[1:] for span in spans)
-    for _, start, end in spans:
-        low, high = max(0, start - NEAR), min(len(text), end + NEAR)
-        context = text[low:start] + "\n" + text[end:high]
-        for m in WORD.finditer(text, low, high):
-            whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-            if whole and not any(a < m.end() and m.start() < b for a, b in taken if b > low and a < high):
-                out.append({"identifier": text[start:end], "word": m[0].lower(), "context": context})
-    return out
-
-
-def words_outside(text: str) -> list[dict]:
-    """Every different word of a text, with all places where it is no part of an identifier."""
-    taken = sorted(span[1:] for span in identifiers_in(text))
-    places: dict[str, list[dict]] = {}
+    words = []
     first, reach = 0, 0
     for m in WORD.finditer(text):
         while first < len(taken) and taken[first][0] < m.end():
             reach = max(reach, taken[first][1])
             first += 1
         if reach <= m.start():
-            places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
-    return [{"word": word, "places": where} for word, where in places.items()]
+            words.append((*m.span(), m[0].lower()))
+    return words
 
 
-def located_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The words of each text and their places; null counts as the empty text."""
-    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    kind = pa.list_(pa.struct([("word", pa.string()), ("places", places)]))
-    for batch in batches:
-        yield pa.array([words_outside(text.as_py() or "") for text in batch], kind)
+def words_near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """The whole words around each identifier that are no part of one, with a hash of the text around it."""
+    out = []
+    words = words_outside(text, spans)
+    for _, start, end in spans:
+        low, high = max(0, start - NEAR), min(len(text), end + NEAR)
+        context = xxhash.xxh3_64_intdigest(f"{text[low:start]}\n{text[end:high]}".encode()) - 2**63
+        for at in range(bisect_left(words, (low + (low > 0),)), len(words)):
+            first, last, word = words[at]
+            if last > high or last == high < len(text):
+                break
+            out.append({"identifier": text[start:end], "word": word, "context": context})
+    return out
+
+
+def term_spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Every place of the given words in each text, identifiers left out."""
+    rows = []
+    for text, own in zip(texts.to_pylist(), map(set, terms.to_pylist())):
+        words = words_outside(text or "", identifiers_in(text or ""))
+        rows.append([{"kind": "term", "start": start, "end": end} for start, end, word in words if word in own])
+    return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 def identifiers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Identifiers of each text and the words near them; null counts as the empty text."""
     span = [("start", pa.int32()), ("end", pa.int32())]
-    near = [("identifier", pa.string()), ("word", pa.string()), ("context", pa.string())]
+    near = [("identifier", pa.string()), ("word", pa.string()), ("context", pa.int64())]
     kind = pa.struct(
         [
             ("spans", pa.list_(pa.struct([("kind", pa.string()), *span]))),
@@ -145,30 +149,14 @@ def document_frequencies(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
 
 
-def find_personal_data(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    disclosure: float = 0.8,
-    contexts: int = 2,
-) -> DataFrame:
-    """Find identifiers, and the words that disclose them, in every whole text.
-
-    A word discloses an identifier if it stands near it in at least ``contexts`` different
-    contexts, and if their pointwise mutual information reaches the share ``disclosure`` of the
-    identifier's information content. Probabilities are document frequencies over the whole
-    corpus. Copies repeat a context, so copying a text makes none of its words disclosing.
-    A disclosing word is marked at every place in the texts that hold its identifier, however far away.
-
-    Null and empty texts have no spans. An empty table gives an empty result; other columns
-    are ignored. Ids are expected to be unique.
+def personal_spans(docs: DataFrame, id_col: str, text_col: str, disclosure: float, contexts: int) -> DataFrame:
+    """The spans of every document: ``doc_id``, ``text_key`` and ``spans``.
 
-    Returns ``doc_id`` and ``spans``; kind ``term`` marks disclosing words.
+    Documents are told apart by id and a hash of their text, in case an id is repeated.
     """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     found = stored(
-        docs.select(F.col(id_col).alias("doc_id"), F.arrow_udf(identifiers, FOUND)(F.col(text_col)).alias("found")).select(
-            "doc_id", "found.spans", "found.identifiers", "found.near"
-        ),
+        texts.select("doc_id", "text_key", F.arrow_udf(identifiers, FOUND)("text").alias("found")).select("doc_id", "text_key", "found.*"),
         "identifiers",
     )
     near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
@@ -190,25 +178,58 @@ def find_personal_data(
         .select("identifier", "word"),
         "disclosing",
     )
-    holders = stored(
-        found.select("doc_id", F.explode("identifiers").alias("identifier"))
-        .join(disclosing.select("identifier").distinct(), "identifier")
-        .groupBy("doc_id")
-        .agg(F.collect_list("identifier").alias("identifiers")),
+    disclosed = stored(
+        found.select("doc_id", "text_key", F.explode("identifiers").alias("identifier"))
+        .join(disclosing, "identifier")
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set("word").alias("words")),
         "disclosed",
     )
-    words = (
-        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        .join(holders, "doc_id")
-        .select("doc_id", "identifiers", F.explode(F.arrow_udf(located_words, WORDS)("text")).alias("found"))
-        .select("doc_id", F.explode("identifiers").alias("identifier"), "found.*")
-    )
     terms = (
-        words.join(disclosing, ["identifier", "word"])
-        .select("doc_id", F.explode("places").alias("place"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "place.start", "place.end")).alias("terms"))
-    )
-    return found.join(terms, "doc_id", "left").select(
-        "doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans")
+        texts.join(disclosed, ["doc_id", "text_key"])
+        .select("doc_id", "text_key", F.arrow_udf(term_spans, SPANS)("text", "words").alias("terms"))
+        .dropDuplicates(["doc_id", "text_key"])
     )
+    both = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))
+    return found.join(terms, ["doc_id", "text_key"], "left").select("doc_id", "text_key", both.alias("spans"))
+
+
+def find_personal_data(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    disclosure: float = 0.8,
+    contexts: int = 2,
+) -> DataFrame:
+    """Find identifiers, and the words that disclose them, in every whole text.
+
+    A word discloses an identifier if it stands near it in at least ``contexts`` different
+    contexts, and if their pointwise mutual information reaches the share ``disclosure`` of the
+    identifier's information content. Probabilities are document frequencies over the whole
+    corpus. Copies repeat a context, so copying a text makes none of its words disclosing.
+    A disclosing word is marked at every place in the texts that hold its identifier, however far away.
+
+    Null and empty texts have no spans. Documents without an id get their identifiers only. Rows that repeat an
+    id have their own spans. An empty table gives an empty result; other columns are ignored.
+
+    Returns ``doc_id`` and ``spans``; kind ``term`` marks disclosing words.
+    """
+    return personal_spans(docs, id_col, text_col, disclosure, contexts).drop("text_key")
+
+
+def sanitise_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    disclosure: float = 0.8,
+    contexts: int = 2,
+) -> DataFrame:
+    """The documents with every identifier and disclosing word replaced by its kind, such as ``[email]``.
+
+    What counts is told by :func:`find_personal_data`. All rows and columns stay; null texts stay null.
+    """
+    spans = personal_spans(docs, id_col, text_col, disclosure, contexts).dropDuplicates(["doc_id", "text_key"])
+    spans = spans.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
+    same = F.col(id_col).eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
+    joined = docs.join(spans, same, "left")
+    return joined.withColumn(text_col, masked(F.col(text_col), F.col("_spans"))).select(*docs.columns)
