@@ -169,10 +169,45 @@ class Likeness:
         shared = int((both[1:] == both[:-1]).sum())
         return 100 * shared >= self.similar * (len(both) - shared)
 
+    def links_within(self, sets: list[np.ndarray], blocks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+        """A spanning forest of the links among sets; with ``blocks``, of those between different blocks.
+
+        One set at a time looks for those that nothing has reached yet. Two sets that are alike must share one of
+        their rarest shingles, so an index of these tells which ones to compare.
+        """
+        lengths = np.array([*map(len, sets)])
+        owners = np.repeat(np.arange(len(sets)), lengths)
+        _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.lexsort((shingle, counts[shingle], owners))
+        shingle = shingle[order]
+        place = np.arange(len(order)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        rare = place < (lengths - -(-self.similar * lengths // 100) + 1)[owners]
+        own = np.split(shingle[rare], np.cumsum(np.bincount(owners[rare], minlength=len(sets)))[:-1])
+        index = np.lexsort((owners[rare], shingle[rare]))
+        holders, bounds = owners[rare][index], np.searchsorted(shingle[rare][index], np.arange(len(counts) + 1))
+
+        unreached = np.ones(len(sets), bool)
+
+        def near(at: int) -> list[int]:
+            found = np.concatenate([holders[bounds[s] : bounds[s + 1]] for s in own[at]])
+            found = found[unreached[found]]
+            return np.unique(found if blocks is None else found[blocks[found] != blocks[at]]).tolist()
+
+        for start in range(len(sets)):
+            waiting = [start] if unreached[start] else []
+            unreached[start] = False
+            while waiting and unreached.any():
+                at = waiting.pop()
+                for other in near(at):
+                    if self.alike(sets[at], sets[other]):
+                        unreached[other] = False
+                        waiting.append(other)
+                        yield at, other
+
     def confirmed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A spanning forest of the true links among the texts of each group.
 
-        Pairs that are connected already need no comparison; all others get one on their full sets.
+        Pairs that are connected already need no comparison; others that may be alike get one on their full sets.
         """
         hashes = WordHashes()
         keys = ["component", "low", "high"]
@@ -181,17 +216,10 @@ class Likeness:
             links = []
             for start, end in zip([0, *bounds.tolist()], [*bounds.tolist(), len(table)]):
                 group = table.slice(start, end - start)
-                nodes, blocks = group["node"].to_pylist(), group["block"].to_pylist()
-                across = group["low"][0].as_py() != group["high"][0].as_py()
+                nodes, across = group["node"].to_pylist(), group["low"][0].as_py() != group["high"][0].as_py()
                 sets = [shingle_set(text.as_py(), hashes) for text in group["text"]]
-                forest = Forest()
-                for i in range(len(nodes)):
-                    for j in range(i):
-                        if across and blocks[i] == blocks[j] or forest.root(nodes[i]) == forest.root(nodes[j]):
-                            continue
-                        if self.alike(sets[i], sets[j]):
-                            forest.join(nodes[i], nodes[j])
-                            links.append((nodes[i], nodes[j]))
+                found = self.links_within(sets, group["block"].to_numpy() if across else None)
+                links += [(nodes[i], nodes[j]) for i, j in found]
             yield links_table(links)
 
 

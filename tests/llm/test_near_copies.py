@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from loadshape.llm import near_copies as module
 from loadshape.llm.components import connected_components
-from loadshape.llm.near_copies import drop_near_copies, near_copies
+from loadshape.llm.near_copies import Likeness, drop_near_copies, near_copies
+from loadshape.llm.shingles import WordHashes, shingle_set
 from tests.llm.conftest import sentence
 
 
@@ -78,3 +81,20 @@ def test_components_of_chains_stars_and_loops(spark):
     links = spark.createDataFrame([*chain, *star, (9, 9), (3, 2), (2, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(500, 540)]} | {2: 2, 3: 2}
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_large_groups_of_short_texts(blocks):
+    """20,000 texts that are all copies of one another with a word changed, and 5,000 that only share a passage."""
+    rng = random.Random(4)
+    hashes = WordHashes()
+    words = sentence(rng, 60).split()
+    copies = [" ".join([*words[:-1], f"end{i}"]) for i in range(20_000)]
+    shared = " ".join(words[:20])
+    apart = [f"{shared} {' '.join(f'w{i}x{k}' for k in range(30))}" for i in range(5_000)]
+    sets = [shingle_set(text, hashes) for text in copies + apart]
+    start = time.perf_counter()
+    own = np.arange(len(sets)) % blocks if blocks > 1 else None
+    links = [*Likeness(85).links_within(sets, own)]
+    assert time.perf_counter() - start < 60
+    assert len(links) == 19_999 and max(map(max, links)) < 20_000
