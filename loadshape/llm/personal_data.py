@@ -96,7 +96,7 @@ def words_outside(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[in
 def words_near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """The whole words around each identifier that are no part of one, with a hash of the text around it."""
     out = []
-    words = words_outside(text, spans)
+    words = words_outside(text, spans) if spans else []
     for _, start, end in spans:
         low, high = max(0, start - NEAR), min(len(text), end + NEAR)
         context = xxhash.xxh3_64_intdigest(f"{text[low:start]}\n{text[end:high]}".encode()) - 2**63
