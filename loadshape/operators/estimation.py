@@ -71,18 +71,19 @@ def forecast_backtest(clean: DataFrame) -> DataFrame:
     """
     last = F.max("read_date").over(Window.partitionBy("meter_id"))
     rows = clean.select(*SLOT_KEY, "reading", "temperature", F.datediff(last, "read_date").alias("age"))
-    lagged = with_lags(rows.filter(F.col("age") >= WEEK))
-    known = lagged.groupBy(*GROUP_KEY).agg(
-        F.avg("reading").alias("usual"),
-        F.max(F.struct("read_date", "reading", "lag1", "lag2")).alias("recent"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("age") < 2 * WEEK, F.struct(F.col("age") - WEEK, "reading")))
-        ).alias("week_before"),
-    )
-    tests = rows.filter(F.col("age") < WEEK).groupBy(*GROUP_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("read_date", "reading", "temperature", "age"))).alias("tests")
-    )
-    joined = tests.join(known, GROUP_KEY).join(models_from_lagged(lagged), GROUP_KEY)
+    earlier, age = F.col("age") >= WEEK, F.col("age")
+    test = F.struct("read_date", "reading", "temperature", "age")
+    known = {
+        "usual": F.avg(F.when(earlier, F.col("reading"))),
+        "recent": F.max(F.when(earlier, F.struct("read_date", "reading", "lag1", "lag2"))),
+        "week_before": F.map_from_entries(
+            F.collect_list(F.when(earlier & (age < 2 * WEEK), F.struct(age - WEEK, "reading")))
+        ),
+        "tests": F.sort_array(F.collect_list(F.when(~earlier, test))),
+    }
+    # Lags look back only, so those of earlier rows are the same with the last week present.
+    models = models_from_lagged(with_lags(rows), training=earlier, extra=known)
+    joined = models.filter(F.col("recent").isNotNull() & (F.size("tests") > 0))
     compared = joined.select(
         "meter_id",
         F.col("tests.reading").alias("reading"),
@@ -97,18 +98,24 @@ def forecast_backtest(clean: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_readings(raw: DataFrame) -> DataFrame:
+def latest_readings(raw: DataFrame) -> DataFrame:
+    """For every meter, date and hour its latest whole row, ``clean``, and its latest reading with or without temperature."""
+    return raw.filter(valid_hour() & finite("reading")).groupBy(*SLOT_KEY).agg(
+        F.max(F.when(finite("temperature"), F.struct("received_at", "reading", "temperature", "station_id"))).alias("clean"),
+        F.max(F.struct("received_at", "reading")).alias("latest"),
+    )
+
+
+def fill_missing_readings(slots: DataFrame) -> DataFrame:
     """A reading for every hour from a meter's first to its last day, ``source`` telling 'read' from 'estimated'.
 
     A finite reading whose temperature is missing still counts as read, but does not feed the models. Other
     missing hours get the meter's mean activity at that hour of day and the weather share of its model. The
     temperature is the mean at the meter's latest station; where none is known, the weather share is left out.
     Hours of day that a meter never reported are estimated as 0.
+
+    ``slots`` come from :func:`latest_readings`. They are read four times, so store them first.
     """
-    slots = raw.filter(valid_hour() & finite("reading")).groupBy(*SLOT_KEY).agg(
-        F.max(F.when(finite("temperature"), F.struct("received_at", "reading", "temperature", "station_id"))).alias("clean"),
-        F.max(F.struct("received_at", "reading")).alias("latest"),
-    )
     clean = slots.filter(F.col("clean").isNotNull()).select(*SLOT_KEY, "clean.reading", "clean.temperature", "clean.station_id")
     usual = activity_load(clean.drop("station_id")).groupBy(*GROUP_KEY).agg(
         F.avg("activity").alias("usual"), *(F.any_value(c).alias(c) for c in WEATHER_COEFFICIENTS)

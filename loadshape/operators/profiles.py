@@ -18,7 +18,7 @@ once after de-duplication.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,8 +51,10 @@ def model_table(clean: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
     return models_from_lagged(with_lags(clean), tol)
 
 
-def _design_terms():
+def _design_terms(training: Column | None = None):
     design = F.col("lag3").isNotNull()
+    if training is not None:
+        design &= training
     t = F.col("temperature")
     xs = [F.when(design, F.col(c)) for c in ("lag1", "lag2", "lag3")]
     xs += [F.when(design, f(t)) for f in (cooling, heating, cold)]
@@ -73,10 +75,23 @@ def _coefficient_columns(raw: list[str]) -> list[Column]:
     return [F.when(fitted, v).otherwise(F.lit(0.0)).alias(name) for name, v in zip(COEFFICIENTS, values)]
 
 
-def models_from_lagged(lagged: DataFrame, tol: float = SINGULAR_TOLERANCE) -> DataFrame:
-    """:func:`model_table` over rows that already carry ``lag1..lag3`` (see ``with_lags``)."""
-    y, xs = _design_terms()
-    moments = lagged.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n"), *ols_moments(y, xs))
+def models_from_lagged(
+    lagged: DataFrame,
+    tol: float = SINGULAR_TOLERANCE,
+    training: Column | None = None,
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`model_table` over rows that already carry ``lag1..lag3`` (see ``with_lags``).
+
+    Only rows where ``training`` holds are learned from. ``extra`` names further aggregates of
+    each group, which are computed in the same pass and returned as columns.
+    """
+    y, xs = _design_terms(training)
+    extra = extra or {}
+    learned = F.lit(1) if training is None else F.when(training, 1)
+    moments = lagged.groupBy(*GROUP_KEY).agg(
+        F.count(learned).alias("n"), *ols_moments(y, xs), *(value.alias(name) for name, value in extra.items())
+    )
     p = len(xs)
     raw = [f"_b{i}" for i in range(p)]
     solved = ols_solve(moments, p, raw, tol).withColumn("status", _status())
@@ -86,6 +101,7 @@ def models_from_lagged(lagged: DataFrame, tol: float = SINGULAR_TOLERANCE) -> Da
         F.col("_n").cast("long").alias("n_design"),
         *_coefficient_columns(raw),
         "status",
+        *extra,
     )
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from loadshape.functions.validity import finite
 from loadshape.operators import profiles as learning_ops
-from loadshape.operators import synthesis, weather
+from loadshape.operators import correlated_load, privacy, synthesis, weather
 from loadshape.operators.estimation import compare_series
 from loadshape.operators.cleaning import clean_readings
+from loadshape.operators.similarity import average_day_shapes
 from loadshape.plans.common import READING_COLUMNS, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
@@ -38,6 +39,10 @@ SEED = 42
 # New meters per stored profile in the default runs, so the output grows with the profile table.
 METERS_PER_PROFILE = 50
 
+# Series that are compared with the readings cover the year of the feed.
+YEAR_START = dt.date(2024, 1, 1)
+YEAR_DAYS = 366
+
 BLOCK_RECORD = "first BIGINT, meters BIGINT, folder STRING, arguments STRING"
 
 
@@ -210,14 +215,61 @@ def synthetic_realism_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean = clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS)
     learned = publish(learning_ops.learn_profiles(clean), fresh_path(spark, "profiles"))
-    traces = tables.temperature_traces(spark, folder)
-    whole = traces.filter((F.size("temps") > 0) & F.forall("temps", finite))
     series = synthesis.generate_series(
-        learned, *trace_seed(whole), dt.date(2024, 1, 1), 366, learned.count(), 1.0, SEED, key="meter_id"
+        learned, *whole_trace(spark, folder), YEAR_START, YEAR_DAYS, learned.count(), 1.0, SEED, key="meter_id"
     )
     return compare_series(clean, series)
 
 
+def whole_trace(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The first trace that has temperatures and no gaps, with its length."""
+    traces = tables.temperature_traces(spark, folder)
+    return trace_seed(traces.filter((F.size("temps") > 0) & F.forall("temps", finite)))
+
+
+def generate_correlated_series(spark: SparkSession, folder: str) -> DataFrame:
+    """A year of synthetic load for as many new meters as the feed has, its hours correlated as in the readings."""
+    activity = learning_ops.activity_load(clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS))
+    activity = publish(activity.select("meter_id", "read_date", "hour", "activity"), fresh_path(spark, "activity"))
+    stats = learning_ops.hourly_stats(activity)
+    learned = publish(learning_ops.assemble_profiles(stats), fresh_path(spark, "profiles"))
+    days = publish(correlated_load.standard_days(activity, learned), fresh_path(spark, "standard-days"))
+    series = correlated_load.correlated_series(
+        learned, correlated_load.hour_correlations(days), *whole_trace(spark, folder), YEAR_START, YEAR_DAYS, learned.count(), SEED
+    )
+    return publish(series, fresh_path(spark, "correlated-series"))
+
+
+def anonymise_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned profiles, each replaced by that of a group of similar meters.
+
+    The table to share is written beside the result. It holds one profile per group and no meter ids.
+    """
+    learned = learning_ops.learn_profiles(clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS))
+    learned = publish(learned, fresh_path(spark, "profiles"))
+    grouped = publish(privacy.anonymise_profiles(learned), fresh_path(spark, "grouped-profiles"))
+    shared = grouped.groupBy("group_id").agg(F.any_value("means").alias("means"), F.any_value("stddevs").alias("stddevs"))
+    publish(shared, fresh_path(spark, "shared-profiles"))
+    return grouped
+
+
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Which synthetic meters still resemble the household they were grown from more than any other."""
+    activity = learning_ops.activity_load(clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS))
+    hourly = activity.groupBy("meter_id", "hour").agg(
+        F.avg("activity").alias("mean"), F.stddev_pop("activity").alias("stddev"), F.avg("reading").alias("load")
+    )
+    hourly = publish(hourly, fresh_path(spark, "hourly-loads"))
+    learned = publish(learning_ops.assemble_profiles(hourly), fresh_path(spark, "profiles"))
+    real = publish(learning_ops.assemble_profiles(hourly, mean="load").drop("stddevs"), fresh_path(spark, "real-shapes"))
+    series = synthesis.generate_frame(
+        learned, *whole_trace(spark, folder), YEAR_START, YEAR_DAYS, learned.count(), 1.0, SEED, key="meter_id"
+    )
+    grown = series.select(F.struct("meter_id", "profile_key").alias("meter_id"), "hour", "reading")
+    shapes = average_day_shapes(grown).select("meter_id.meter_id", F.col("meter_id.profile_key").alias("profile_meter_id"), "means")
+    return privacy.recognised_households(publish(shapes, fresh_path(spark, "synthetic-shapes")), real)
+
+
 def tile_temperature(spark: SparkSession, folder: str, trace_id: int | None = None) -> DataFrame:
     """The calendar of the default run with each hour's base temperature from the trace."""
     profiles = stored_profiles(spark, folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.operators import energy, estimation, levels, models, profiles, quality, weather
+from loadshape.operators import energy, estimation, levels, models, profiles, quality, reconciliation, weather
 from loadshape.plans.common import STATION_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
@@ -236,16 +236,18 @@ def nearest_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The stored profile closest to each meter's learned profile."""
     from loadshape.operators.similarity import nearest_activity_profile as nearest
 
-    learned = profiles.learn_profiles(clean_from_folder(spark, folder))
+    learned = publish(profiles.learn_profiles(clean_from_folder(spark, folder)), fresh_path(spark, "profiles"))
     stored, _ = stored_profiles(tables.activity_profiles(spark, folder))
     return nearest(learned, stored)
 
 
 def similar_meters(spark: SparkSession, folder: str) -> DataFrame:
     """The five meters of the same station with the closest average day shape."""
-    from loadshape.operators.similarity import similar_meters as similar
+    from loadshape.operators import similarity
 
-    return similar(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
+    stations = tables.meter_registry(spark, folder).select("meter_id", "station_id")
+    shapes = similarity.average_day_shapes(clean_from_folder(spark, folder)).join(stations, "meter_id")
+    return similarity.similar_meters(publish(shapes, fresh_path(spark, "day-shapes")))
 
 
 def profile_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
@@ -270,7 +272,8 @@ def feeder_peak_load_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 def feeder_coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's share of its feeder's daily peak hour, the basis of demand charges."""
-    return energy.feeder_coincident_peak(clean_from_folder(spark, folder, ["reading"]), tables.meter_registry(spark, folder))
+    clean = publish(clean_from_folder(spark, folder, ["reading"]), fresh_path(spark, "clean-loads"))
+    return energy.feeder_coincident_peak(clean, tables.meter_registry(spark, folder))
 
 
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,8 +288,8 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free hourly series per meter, published for later use."""
-    filled = estimation.fill_missing_readings(tables.meter_readings(spark, folder))
-    return publish(filled, fresh_path(spark, "filled-readings"))
+    slots = publish(estimation.latest_readings(tables.meter_readings(spark, folder)), fresh_path(spark, "latest-readings"))
+    return publish(estimation.fill_missing_readings(slots), fresh_path(spark, "filled-readings"))
 
 
 def tariff_time_of_use_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,3 +308,11 @@ def attach_latest_temperature(spark: SparkSession, folder: str) -> DataFrame:
 def usage_level_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Dates on which a household's weather-normalised use settled at a new level."""
     return levels.usage_level_changes(profiles.activity_load(clean_from_folder(spark, folder)))
+
+
+def reconciled_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's hourly load of meters, feeders and stations, with totals that add up."""
+    series = reconciliation.load_series(clean_from_folder(spark, folder), tables.meter_registry(spark, folder))
+    series = publish(series, fresh_path(spark, "load-series"))
+    forecasts = publish(reconciliation.forecast_next_week(series), fresh_path(spark, "forecasts"))
+    return reconciliation.reconciled(forecasts)

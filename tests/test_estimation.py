@@ -149,7 +149,8 @@ def test_gaps_are_filled(spark):
     raw = spark.createDataFrame(
         raw, "meter_id BIGINT, read_date DATE, hour INT, reading DOUBLE, temperature DOUBLE, station_id BIGINT, received_at TIMESTAMP"
     )
-    got = {(r.meter_id, r.read_date, r.hour): (r.reading, r.temperature, r.source) for r in estimation.fill_missing_readings(raw).collect()}
+    filled = estimation.fill_missing_readings(estimation.latest_readings(raw))
+    got = {(r.meter_id, r.read_date, r.hour): (r.reading, r.temperature, r.source) for r in filled.collect()}
     assert len(got) == 4 * 24
     assert got[1, day(0), 4] == (1.0, 10.0, "read")
     assert got[1, day(1), 4] == (2.0, 20.0, "estimated")
