@@ -39,8 +39,12 @@ def profile_drift(clean: DataFrame) -> DataFrame:
     )
 
 
-def forecast(tests: Column) -> Column:
-    """Forecasts for test rows in date order, each taking the ones before it for its lags."""
+def forecast(tests: Column, within: tuple[Column, Column] | None = None) -> Column:
+    """Forecasts for test rows in date order, each taking the ones before it for its lags.
+
+    They are kept ``within`` a lowest and a highest load, if given: a model whose lags amplify each other
+    would otherwise run away within days.
+    """
     start = F.struct(
         F.col("recent.reading").alias("lag1"),
         F.col("recent.lag1").alias("lag2"),
@@ -52,6 +56,8 @@ def forecast(tests: Column) -> Column:
         lags = F.col("b_lag1") * state["lag1"] + F.col("b_lag2") * state["lag2"] + F.col("b_lag3") * state["lag3"]
         load = F.when(F.col("status") == "fit", F.col("intercept") + lags + weather_share(test["temperature"]))
         load = F.coalesce(load, F.col("usual"))
+        if within:
+            load = F.least(F.greatest(load, within[0]), within[1])
         return F.struct(
             load.alias("lag1"),
             state["lag1"].alias("lag2"),

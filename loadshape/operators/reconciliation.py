@@ -57,20 +57,24 @@ def last_day(clean: DataFrame) -> dt.date | None:
 def forecast_next_week(series: DataFrame) -> DataFrame:
     """Each series' own forecast for the seven days after the feed's end, with the variance of its daily changes.
 
-    The temperature of an hour is taken to stay at its mean of the last seven days.
+    The temperature of an hour is taken to stay at its mean of the last seven days. Forecasts stay between the
+    lowest and the highest load that the series had at that hour of day.
     """
     last = last_day(series)
     recent = F.datediff(F.lit(last), "read_date") < WEEK
     change = F.col("reading") - F.col("lag1")
     known = {
         "usual": F.avg("reading"),
+        "lowest": F.min("reading"),
+        "highest": F.max("reading"),
         "recent": F.max(F.struct("read_date", "reading", "lag1", "lag2")),
         "outside": F.coalesce(F.avg(F.when(recent, F.col("temperature"))), F.avg("temperature")),
         "variance": F.greatest(F.coalesce(F.avg(change * change), F.lit(0.0)), F.lit(SMALLEST_VARIANCE)),
     }
     models = models_from_lagged(with_lags(series), extra=known)
     days = F.array_repeat(F.struct(F.col("outside").alias("temperature")), WEEK)
-    return models.select("meter_id.*", "hour", "variance", F.posexplode(forecast(days)).alias("day", "load")).select(
+    loads = forecast(days, within=(F.col("lowest"), F.col("highest")))
+    return models.select("meter_id.*", "hour", "variance", F.posexplode(loads).alias("day", "load")).select(
         *METER, F.date_add(F.lit(last), F.col("day") + 1).alias("read_date"), "hour", "load", "variance"
     )
 
