@@ -301,6 +301,12 @@ def near_copies(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILAR
 ) -> DataFrame:
-    """One document of each group of near duplicates, and all others, with all their columns."""
-    dropped = near_copies(docs, id_col, text_col, similarity).where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
+    """One document of each group of near duplicates, and all others, with all their columns.
+
+    Rows that share their id with another row can't be told apart by it, so they all stay.
+    """
+    counts = docs.groupBy(id_col).agg(F.count("*").alias("_rows"))
+    repeated = stored(counts.where("_rows > 1").select(id_col), "repeated-ids")
+    found = near_copies(docs.join(repeated, id_col, "left_anti"), id_col, text_col, similarity)
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
     return docs.join(stored(dropped, "near-copies"), id_col, "left_anti").select(*docs.columns)

@@ -75,6 +75,13 @@ def test_dropping_keeps_one_of_each_group(odd_documents, no_documents, odd_texts
     assert near_copies(no_documents).count() == 0
 
 
+def test_documents_that_share_an_id_all_stay(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (5, text), (5, "a text of its own that nothing else comes close to"), (7, text), (None, "no id")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[2], rows[4]], key=str)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 540)] + [(7, 539)]
