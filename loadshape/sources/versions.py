@@ -4,6 +4,8 @@ Each replacement writes the new rows of its dates to a folder of its own, and th
 commit record that names the folder as the current one for these dates. Readers follow the
 records. A job that stops before its record leaves the table as it was; running it again
 writes another folder.
+
+Tables that streams keep per batch follow the same rule: a batch's part counts once its record exists.
 """
 
 from __future__ import annotations
@@ -30,29 +32,37 @@ def current_versions(spark: SparkSession, table: str) -> DataFrame | None:
     commits = try_read(spark, f"{table}/commits")
     if commits is None:
         return None
-    return commits.groupBy("read_date").agg(F.max_by("version", "number").alias("version"))
+    return commits.where(F.col("read_date").isNotNull()).groupBy("read_date").agg(F.max_by("version", "number").alias("version"))
 
 
 def read_dates(spark: SparkSession, table: str, dates: DataFrame | None = None) -> DataFrame | None:
     """The table's current rows, of the given ``read_date`` values only if there are any; None before the first commit.
 
-    The versions are a row per date, so Spark prunes the folders of other dates and versions.
+    Only the folders of these dates are opened, one for each, however many older ones the table has.
     """
     versions = current_versions(spark, table)
     if versions is None:
         return None
+    wanted = versions
     if dates is not None:
-        versions = versions.join(dates.select("read_date").distinct(), "read_date", "left_semi")
-    rows = try_read(spark, f"{table}/rows")
-    return rows.join(F.broadcast(versions), ["version", "read_date"]).select(
-        *(c for c in rows.columns if c not in ("version", "read_date")), "read_date"
-    )
+        wanted = versions.join(dates.select("read_date").distinct(), "read_date", "left_semi")
+    folders = date_folders(table, wanted)
+    # Without a wanted date any folder will do: it tells the columns, and no row of it is taken.
+    opened = folders or date_folders(table, versions.limit(1))
+    rows = spark.read.option("basePath", f"{table}/rows").parquet(*opened)
+    rows = rows.select(*(c for c in rows.columns if c not in ("version", "read_date")), "read_date")
+    return rows if folders else rows.limit(0)
+
+
+def date_folders(table: str, versions: DataFrame) -> list[str]:
+    """The folder of each date in ``versions``."""
+    return [f"{table}/rows/version={row.version}/read_date={row.read_date}" for row in versions.collect()]
 
 
 def replace_dates(rows: DataFrame, table: str) -> None:
     """Make ``rows`` the whole content of the dates that they have; other dates stay."""
     spark = rows.sparkSession
-    version = uuid.uuid4().hex
+    version = f"v{uuid.uuid4().hex}"
     folder = f"{table}/rows/version={version}"
     rows.hint("rebalance", "read_date").write.partitionBy("read_date").parquet(folder)
     written = try_read(spark, folder)
@@ -62,3 +72,25 @@ def replace_dates(rows: DataFrame, table: str) -> None:
     number = 0 if commits is None else (commits.agg(F.max("number")).first()[0] or 0) + 1
     record = written.select("read_date").distinct().withColumns({"version": F.lit(version), "number": F.lit(number).cast("long")})
     record.coalesce(1).write.mode("append").parquet(f"{table}/commits")
+
+
+def write_part(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store ``rows`` as the part of one batch; the record that follows them makes the part count."""
+    folder = f"{table}/rows/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    record = rows.sparkSession.range(1).select(F.lit(folder).alias("folder"))
+    record.write.mode("append").parquet(f"{table}/records/batch_id={batch_id}")
+
+
+def read_part(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The part of one batch; None unless it was written to its end."""
+    record = try_read(spark, f"{table}/records/batch_id={batch_id}")
+    first = None if record is None else record.first()
+    return None if first is None else spark.read.parquet(first.folder)
+
+
+def last_part(spark: SparkSession, table: str) -> DataFrame | None:
+    """The part of the latest batch; None before the first."""
+    records = try_read(spark, f"{table}/records")
+    latest = None if records is None else records.agg(F.max("batch_id")).first()[0]
+    return None if latest is None else read_part(spark, table, latest)

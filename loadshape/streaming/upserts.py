@@ -10,8 +10,8 @@ every batch step is written to be safe to run twice:
   changes nothing;
 * side tables (quarantine, late rows) are written per batch id with
   overwrite, so a replay replaces its own earlier attempt;
-* derived state (hourly statistics) is versioned per batch id and computed
-  only from the previous version and the batch's stored change set.
+* derived state (hourly statistics) is kept per batch id and computed
+  only from that of the batch before and the batch's stored change set.
 
 Only the ``read_date`` partitions a batch touches are written, as a new version that a
 commit record then makes current (``loadshape.sources.versions``). A stop in between loses nothing.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loadshape import schemas
 from loadshape.operators.cleaning import PAYLOAD, SLOT_KEY, clean_readings, latest_per_slot, quarantine_rows, valid_rows
-from loadshape.sources.versions import current_versions, read_dates, replace_dates, try_read
+from loadshape.sources.versions import current_versions, last_part, read_dates, read_part, replace_dates, write_part
 
 CURATED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"]
 STATS_KEY = ["meter_id", "hour"]
@@ -219,42 +219,28 @@ def change_set(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The stats version with the largest batch id below ``before``."""
-    versions = try_read(spark, root)
-    if versions is None:
-        return None
-    ids = [r[0] for r in versions.select("batch_id").distinct().filter(F.col("batch_id") < before).collect()]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{root}/batch_id={max(ids)}")
-
-
 def stream_hourly_stats(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep per-meter, per-hour reading statistics up to date from the stream.
 
     Per batch: (1) the change set against the curated table under
     ``root/curated`` is computed once and stored under ``root/changes``;
-    (2) the batch is merged into the curated table; (3) a new statistics
-    version ``root/stats/batch_id=N`` is computed from the previous version
-    and the stored change set. Each step is safe to replay. Returns the
+    (2) the batch is merged into the curated table; (3) new statistics are
+    computed from those of the batch before and the stored change set. A batch
+    that is repeated after a stop takes up what it had finished. Returns the
     latest statistics: meter_id, hour, n, mean, stddev (population).
     """
-    curated, changes_root, stats_root = f"{root}/curated", f"{root}/changes", f"{root}/stats"
+    curated, changes, stats = f"{root}/curated", f"{root}/changes", f"{root}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{changes_root}/batch_id={batch_id}"
-        stored = try_read(spark, marker)
-        if stored is None:
-            change_set(spark, curated, batch).write.mode("overwrite").parquet(marker)
-            stored = spark.read.parquet(marker)
+        if read_part(spark, changes, batch_id) is None:
+            write_part(change_set(spark, curated, batch), changes, batch_id)
         upsert_latest(spark, curated, valid_rows(batch))
-        previous = latest_version(spark, stats_root, batch_id)
-        updated = apply_changes(previous, stored).checkpoint()
-        updated.write.mode("overwrite").parquet(f"{stats_root}/batch_id={batch_id}")
+        if read_part(spark, stats, batch_id) is None:
+            previous = read_part(spark, stats, batch_id - 1)
+            write_part(apply_changes(previous, read_part(spark, changes, batch_id)), stats, batch_id)
 
     run_batches(feed_stream(spark, source, files_per_batch), handle, checkpoint=f"{root}/checkpoint")
-    final = latest_version(spark, stats_root, 1 << 62)
+    final = last_part(spark, stats)
     if final is None:
         return spark.createDataFrame([], "meter_id BIGINT, hour INT, n BIGINT, mean DOUBLE, stddev DOUBLE")
     return final.select(

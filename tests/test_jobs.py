@@ -97,6 +97,19 @@ def test_merge_that_stops_before_its_record_changes_nothing(spark, monkeypatch):
     assert sorted(r.x for r in versions.read_dates(spark, table).collect()) == [1, 3]
 
 
+def test_only_current_folders_are_opened(spark):
+    table = fresh(spark, "versions")
+    day = lambda d, x: spark.sql(f"SELECT DATE'2024-01-0{d}' AS read_date, {x} AS x")
+    for x in range(4):
+        versions.replace_dates(day(1, x), table)
+    versions.replace_dates(day(2, 9), table)
+    rows = versions.read_dates(spark, table)
+    assert sorted(r.x for r in rows.collect()) == [3, 9]
+    assert len(rows.inputFiles()) == 2
+    assert [r.x for r in versions.read_dates(spark, table, day(2, 0)).collect()] == [9]
+    assert versions.read_dates(spark, table, day(3, 0)).collect() == []
+
+
 def stage(spark, raw, folder, files):
     """Write the feed as arrival-ordered files with increasing modification times."""
     raw.repartitionByRange(files, "received_at").write.parquet(folder)
@@ -137,6 +150,29 @@ def test_stream_hourly_stats_equal_batch(spark, sf0001):
         assert got[k]["stddev"] == pytest.approx(w["stddev"], rel=1e-6, abs=1e-7)
 
 
+def test_stream_hourly_stats_after_a_stop_in_the_middle_of_a_write(spark, sf0001, monkeypatch):
+    """A batch that stops after its changes were written, but not recorded, computes them again."""
+    landing, root = fresh(spark, "landing"), fresh(spark, "s")
+    stage(spark, tables.meter_readings(spark, sf0001), landing, 3)
+    written = []
+
+    def stopping(rows, table, batch_id):
+        written.append(table)
+        if len(written) == 3:
+            rows.limit(5).write.parquet(f"{table}/rows/cut-off")
+            raise RuntimeError("stopped for the test")
+        versions.write_part(rows, table, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upserts, "write_part", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            upserts.stream_hourly_stats(spark, landing, root)
+    resumed = upserts.stream_hourly_stats(spark, landing, root)
+    single = upserts.stream_hourly_stats(spark, landing, fresh(spark, "s"))
+    rounded = lambda df: df.select("meter_id", "hour", "n", F.round("mean", 9), F.round("stddev", 6))
+    assert same(rounded(resumed), rounded(single))
+
+
 def test_stream_daily_energy_equals_on_time_batch(spark, sf0001):
     raw = tables.meter_readings(spark, sf0001)
     landing = fresh(spark, "landing")
