@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadshape.operators import energy, estimation, levels, models, profiles, quality, reconciliation, weather
+from loadshape.operators import cycles, energy, estimation, levels, models, profiles, quality, reconciliation, sketches, weather
 from loadshape.plans.common import STATION_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
-from loadshape.sources import tables
+from loadshape.sources import tables, versions
 from loadshape.sources.profiles import read_activity_profiles as stored_profiles
 
 # Peak ratio used by the peak-scaling reports: sharpen each day's excess over its mean by half.
@@ -316,3 +316,15 @@ def reconciled_forecast(spark: SparkSession, folder: str) -> DataFrame:
     series = publish(series, fresh_path(spark, "load-series"))
     forecasts = publish(reconciliation.forecast_next_week(series), fresh_path(spark, "forecasts"))
     return reconciliation.reconciled(forecasts)
+
+
+def load_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and other cycles in each meter's load, for choosing forecast models and spotting timers."""
+    return cycles.load_cycles(clean_from_folder(spark, folder, ["reading"]))
+
+
+def monthly_load_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load percentiles and reporting meters per station and month, merged from stored daily sketches."""
+    table = fresh_path(spark, "daily-sketches")
+    versions.replace_dates(sketches.daily_sketches(clean_from_folder(spark, folder, ["reading", "station_id"])), table)
+    return sketches.monthly_figures(versions.read_dates(spark, table))
