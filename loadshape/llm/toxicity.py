@@ -86,13 +86,18 @@ class Reader(dict):
         return math.log1p(strongest), math.log1p(sum(v for _, v in weighed)), math.log1p(misspelled)
 
 
+def closes(token: str) -> bool:
+    """Whether a quotation ends with a token, punctuation after the mark aside."""
+    return token.rstrip(".,;:!?").endswith(tuple(CLOSING))
+
+
 def quoted(tokens: list[str], at: int) -> bool:
     """Whether quotation marks open before a token and close after it, both within the window."""
     before = tokens[max(0, at - WINDOW) : at + 1]
     opens = next((i for i, t in enumerate(reversed(before)) if t[0] in OPENING), None)
-    if opens is None or any(t[-1] in CLOSING for t in before[len(before) - 1 - opens : -1]):
+    if opens is None or any(map(closes, before[len(before) - 1 - opens : -1])):
         return False
-    return any(t.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for t in tokens[at : at + WINDOW + 1])
+    return any(map(closes, tokens[at : at + WINDOW + 1]))
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+
 from loadshape.llm.misspellings import Misspellings
-from loadshape.llm.toxicity import Reader, ToxicityModel, fit_toxicity, score_toxicity
+from loadshape.llm.toxicity import QUOTED, WINDOW, Reader, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.conftest import sentence
 
 
@@ -48,6 +51,26 @@ def test_quotation_lowers_the_score():
     assert reader.features("you are a zorgfaze, really")[2] > 0 == reader.features("nothing here")[0]
 
 
+def test_context_windows_equal_a_plain_search():
+    """Made-up texts with quotations of 1 to 14 words, some followed by a comma or full stop."""
+    rng = random.Random(4)
+    reader = Reader(ToxicityModel({"zorgface": 5.0, "quxhead": 2.0}))
+    for _ in range(500):
+        tokens, values = [], []
+        while len(tokens) < 60:
+            words = rng.choices(["zorgface", "quxhead", "table", "green", "river", "window"], [1, 1, 3, 3, 3, 3], k=rng.randint(1, 14))
+            inside = rng.random() < 0.5
+            for i, word in enumerate(words):
+                near = inside and i <= WINDOW and len(words) - 1 - i <= WINDOW
+                values.append(reader.model.weights.get(word, 0) * (QUOTED if near else 1))
+            if inside:
+                words[0] = f'"{words[0]}'
+                words[-1] += '"' + rng.choice(["", ",", "."])
+            tokens += words
+        strongest = max(sum(values[max(0, end - WINDOW) : end + 1]) for end in range(len(values)))
+        assert reader.features(" ".join(tokens)) == pytest.approx((math.log1p(strongest), math.log1p(sum(values)), 0))
+
+
 def test_scores_held_out_texts(spark):
     rng = random.Random(2)
     docs, labels = [], []
