@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadshape.functions.thermal import thermal_response
 from loadshape.operators import synthesis
-from loadshape.plans.generation import trace_seed
+from loadshape.plans.generation import grow_readings, trace_seed
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles
 
@@ -171,3 +171,12 @@ def test_activity_noise_has_the_stated_spread(spark, sigma):
         spread = stddevs[row.hour] if sigma == "profile" else sigma
         assert abs(row["mean"] - means[row.hour]) < 5 * spread / math.sqrt(6000)
         assert abs(row.spread / spread - 1) < 5 / math.sqrt(2 * 6000)
+
+
+def test_grown_readings_are_whole_weeks(spark, sf0001):
+    """As many new meters as registered ones, each with every hour of the week once."""
+    grown = grow_readings(spark, sf0001)
+    meters = tables.meter_registry(spark, sf0001).count()
+    slots = grown.groupBy("meter_id").agg(F.count("*").alias("rows"), F.countDistinct("read_date", "hour").alias("slots")).collect()
+    assert len(slots) == meters
+    assert {(r.rows, r.slots) for r in slots} == {(168, 168)}
