@@ -155,3 +155,14 @@ def test_clean_rows_keep_latest_arrival_and_drop_invalid(spark):
     assert got == {(5, 1.5, "A"), (8, 2.5, "A")}
     reasons = sorted(r["reason"] for r in cleaning.quarantine_rows(raw).collect())
     assert reasons == ["bad_hour", "non_finite_reading", "null_temperature"]
+
+
+def test_models_are_solved_once_for_all_rows_of_a_meter_and_hour(spark):
+    rows = profiles.readings_with_models(frame(spark, PLANTED_T, PLANTED_Y).union(frame(spark, PLANTED_T[:9], PLANTED_Y[:9], meter=8)))
+    assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = rows.orderBy("meter_id", "read_date").collect()
+    assert [r.reading for r in found] == PLANTED_Y + PLANTED_Y[:9]
+    assert [r.status for r in found] == ["fit"] * 12 + ["too_short"] * 9
+    for row in found:
+        want = PLANTED_B if row.meter_id == 7 else [0.0] * 7
+        assert [row[c] for c in profiles.COEFFICIENTS] == pytest.approx(want, abs=1e-6)
