@@ -180,3 +180,10 @@ def test_grown_readings_are_whole_weeks(spark, sf0001):
     slots = grown.groupBy("meter_id").agg(F.count("*").alias("rows"), F.countDistinct("read_date", "hour").alias("slots")).collect()
     assert len(slots) == meters
     assert {(r.rows, r.slots) for r in slots} == {(168, 168)}
+
+
+def test_generated_hours_are_sorted_once_and_in_memory(spark, inputs):
+    frame = run(inputs).select("meter_id", "reading")
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Generate explode")].count("Sort [") == 1
+    assert synthesis.default_partitions(spark, 1_000_000, 366) >= 1_000_000 * 366 * 24 / 500_000
