@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.operators.similarity import nearest_neighbours
+from loadshape.operators.similarity import nearest_reference
 from loadshape.operators.synthesis import dense_index
 
 #: Fewest meters that may stand behind a shared profile.
@@ -71,9 +71,7 @@ def recognised_households(synthetic: DataFrame, real: DataFrame) -> DataFrame:
     """
     average = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / 24
     shape = F.transform("means", lambda mean: mean - average).alias("_vec")
-    closest = nearest_neighbours(
-        synthetic.select(F.col("meter_id").alias("_qid"), shape), real.select(F.col("meter_id").alias("_rid"), shape), 1
-    )
+    closest = nearest_reference(synthetic.select(F.col("meter_id").alias("_qid"), shape), real.select(F.col("meter_id").alias("_rid"), shape))
     found = closest.select(F.col("_qid").alias("meter_id"), F.col("_rid").alias("closest_meter_id"), "distance")
     recognised = F.col("closest_meter_id") == F.col("profile_meter_id")
     return synthetic.join(found, "meter_id").select(

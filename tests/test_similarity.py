@@ -108,3 +108,17 @@ def test_rank_within_matches_sql_rank(spark):
     want = {r["id"]: r["r"] for r in df.withColumn(
         "r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))).collect()}
     assert got == want
+
+
+def test_closest_reference_over_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 40)
+    known = shapes(spark, 120, 1, 4, dup=30)
+    # Half of the queries are shapes of the references, one of which occurs 31 times.
+    asked = [(1000 + i, vec) for i, (_, _, vec) in enumerate(shapes(spark, 150, 1, 3) + known)]
+    queries = spark.createDataFrame(asked, "_qid BIGINT, _vec ARRAY<DOUBLE>")
+    references = spark.createDataFrame([(i, vec) for i, _, vec in known], "_rid BIGINT, _vec ARRAY<DOUBLE>")
+    found = {r._qid: (r._rid, r.distance) for r in similarity.nearest_reference(queries, references).collect()}
+    assert len(found) == len(asked)
+    for qid, vec in asked:
+        distance, rid = min((float(np.linalg.norm(np.array(vec) - np.array(other))), i) for i, _, other in known)
+        assert found[qid][0] == rid and abs(found[qid][1] - distance) < 1e-12
