@@ -9,6 +9,7 @@ from loadshape.functions.validity import finite, valid_hour
 from loadshape.operators.cleaning import SLOT_KEY
 from loadshape.operators.features import GROUP_KEY, with_lags
 from loadshape.operators.profiles import WEATHER_COEFFICIENTS, activity_load, models_from_lagged, weather_share
+from loadshape.operators.quality import slot_index
 
 WEEK = 7
 
@@ -120,35 +121,31 @@ def fill_missing_readings(slots: DataFrame) -> DataFrame:
     temperature is the mean at the meter's latest station; where none is known, the weather share is left out.
     Hours of day that a meter never reported are estimated as 0.
 
-    ``slots`` come from :func:`latest_readings`. They are read four times, so store them first.
+    ``slots`` come from :func:`latest_readings`. They are read several times, so store them first. Rows that
+    were read stay where they are; only the missing hours are looked up and joined.
     """
     clean = slots.filter(F.col("clean").isNotNull()).select(*SLOT_KEY, "clean.reading", "clean.temperature", "clean.station_id")
     usual = activity_load(clean.drop("station_id")).groupBy(*GROUP_KEY).agg(
-        F.avg("activity").alias("usual"), *(F.any_value(c).alias(c) for c in WEATHER_COEFFICIENTS)
+        F.avg("activity").alias("usual"), *(F.any_value(c).alias(c) for c in WEATHER_COEFFICIENTS), F.collect_list("read_date").alias("dates")
     )
-    weather = clean.groupBy("station_id", "read_date", "hour").agg(F.avg("temperature").alias("outside"))
+    weather = clean.groupBy("station_id", "read_date", "hour").agg(F.avg("temperature").alias("temperature"))
     meters = clean.groupBy("meter_id").agg(
-        F.min("read_date").alias("first"),
-        F.max("read_date").alias("last"),
-        F.max(F.struct("read_date", "hour", "station_id")).alias("newest"),
-    )
-    days = meters.select("meter_id", F.col("newest.station_id").alias("station_id"), F.explode(F.sequence("first", "last")).alias("read_date"))
-    hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    known = (
-        hours.join(slots, SLOT_KEY, "left")
-        .join(usual, GROUP_KEY, "left")
-        .join(weather, ["station_id", "read_date", "hour"], "left")
-        .withColumn("temperature", F.coalesce("clean.temperature", "outside"))
+        F.min("read_date").alias("first"), F.max("read_date").alias("last"), F.max_by("station_id", slot_index()).alias("station_id")
     )
+    hours = meters.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).join(usual, GROUP_KEY, "left")
+    absent = F.array_except(F.sequence("first", "last"), F.coalesce("dates", F.array().cast("array<date>")))
+    gaps = hours.select(*GROUP_KEY, "station_id", "usual", *WEATHER_COEFFICIENTS, F.explode(absent).alias("read_date"))
+    partial = slots.filter(F.col("clean").isNull()).select(*SLOT_KEY, F.col("latest.reading").alias("read"))
+    known = gaps.join(partial, SLOT_KEY, "left").join(weather, ["station_id", "read_date", "hour"], "left")
     share = F.when(F.col("temperature").isNotNull(), weather_share()).otherwise(0.0)
-    estimate = F.coalesce(F.col("usual") + share, F.lit(0.0))
-    read = F.coalesce("clean.reading", "latest.reading")
-    return known.select(
+    filled = known.select(
         *SLOT_KEY,
-        F.coalesce(read, estimate).alias("reading"),
+        F.coalesce("read", F.col("usual") + share, F.lit(0.0)).alias("reading"),
         "temperature",
-        F.when(read.isNotNull(), "read").otherwise("estimated").alias("source"),
+        F.when(F.col("read").isNotNull(), "read").otherwise("estimated").alias("source"),
     )
+    whole = clean.filter(F.col("read_date").isNotNull()).select(*SLOT_KEY, "reading", "temperature", F.lit("read").alias("source"))
+    return whole.unionByName(filled)
 
 
 def level_and_spread(series: DataFrame) -> DataFrame:

@@ -173,3 +173,9 @@ def test_series_are_compared_by_hour(spark):
     got = {r.hour: r for r in estimation.compare_series(real, real.where("meter_id = 2")).collect()}
     assert len(got) == 24 and got[5].real_mean is None
     assert tuple(got[0]) == (0, 3.0, 1.0, 4.0, 0.0)
+
+
+def test_only_missing_hours_are_joined_when_gaps_are_filled(spark, clean):
+    slots = estimation.latest_readings(clean.selectExpr("*", "7L AS station_id", "timestamp(read_date) AS received_at"))
+    plan = estimation.fill_missing_readings(slots)._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
