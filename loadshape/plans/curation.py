@@ -9,7 +9,7 @@ from loadshape.operators.cleaning import clean_readings, quarantine_rows
 from loadshape.plans.common import publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
-from loadshape.sources.files import ingest_reading_lines
+from loadshape.sources.files import ingest_reading_lines, parse_lines, split_parsed
 from loadshape.sources.versions import read_dates, replace_dates
 
 CURATED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"]
@@ -74,7 +74,8 @@ def merge_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     table = fresh_path(spark, "merged-readings")
     feed = clean_readings(raw, ["reading", "temperature"]).select(*KEY, "reading", "temperature").withColumn("source", F.lit("feed"))
     replace_dates(feed.select(*MERGED_COLUMNS), table)
-    file_rows, quarantine = ingest_reading_lines(tables.reading_lines(spark, folder))
+    parsed = publish(parse_lines(tables.reading_lines(spark, folder)), fresh_path(spark, "parsed-lines"))
+    file_rows, quarantine = split_parsed(parsed)
     quarantine.write.mode("errorifexists").parquet(fresh_path(spark, "line-quarantine"))
     merge_files_into(spark, table, file_rows)
     return merge_files_into(spark, table, file_rows)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.functions.validity import finite
+from loadshape.functions.validity import finite, valid_hour
 
 INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -35,31 +35,32 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(finite(value), value)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its parsed fields (null where a field does not parse) and ``valid``."""
+    """Each line with its parsed fields (null where a field does not parse) and ``valid``.
+
+    Every step works on the columns of the one before, so that a line is split and its fields are parsed once.
+    """
+    line = ["file_name", "line_no", "line"]
     body = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r$", "")
-    parts = F.split(body, ",", -1)
-    meter = _field(parts, 0)
-    date = _field(parts, 1)
-    hour = _field(parts, 2)
-    hour_value = F.when(hour.rlike(INTEGER), hour.try_cast("int"))
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size(parts).alias("_fields"),
-        F.when(meter.rlike(INTEGER), meter.try_cast("long")).alias("meter_id"),
-        parse_date(date).alias("read_date"),
-        F.when(hour_value.between(0, 23), hour_value).alias("hour"),
-        parse_decimal(_field(parts, 3)).alias("reading"),
-        parse_decimal(_field(parts, 4)).alias("temperature"),
+    split = lines.select(*line, F.split(body, ",", -1).alias("_parts"))
+    fields = ["meter_id", "read_date", "hour", "reading", "temperature"]
+    texts = split.select(*line, F.size("_parts").alias("_fields"), *(_field(F.col("_parts"), i).alias(c) for i, c in enumerate(fields)))
+    values = texts.select(
+        *line,
+        "_fields",
+        F.when(F.col("meter_id").rlike(INTEGER), F.col("meter_id").try_cast("long")).alias("meter_id"),
+        parse_date(F.col("read_date")).alias("read_date"),
+        F.when(F.col("hour").rlike(INTEGER), F.col("hour").try_cast("int")).alias("hour"),
+        parse_decimal(F.col("reading")).alias("reading"),
+        parse_decimal(F.col("temperature")).alias("temperature"),
     )
-    valid = (F.col("_fields") >= 5) & F.col("meter_id").isNotNull() & F.col("read_date").isNotNull()
-    valid = valid & F.col("hour").isNotNull() & F.col("reading").isNotNull() & F.col("temperature").isNotNull()
+    parsed = values.withColumns({"hour": F.when(valid_hour(), F.col("hour"))} | {c: F.when(finite(c), F.col(c)) for c in fields[3:]})
+    valid = F.col("_fields") >= 5
+    for name in fields:
+        valid &= F.col(name).isNotNull()
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
@@ -70,7 +71,11 @@ def ingest_reading_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     meter_id, read_date, hour, reading, temperature`` (re-sent lines stay
     separate rows); the quarantine has ``file_name, line_no, line``.
     """
-    parsed = parse_lines(lines)
+    return split_parsed(parse_lines(lines))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings and quarantine, as of :func:`ingest_reading_lines`, from lines that :func:`parse_lines` has parsed."""
     readings = parsed.filter("valid").select(
         "file_name", "line_no", "meter_id", "read_date", "hour", "reading", "temperature"
     )

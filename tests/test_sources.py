@@ -131,3 +131,9 @@ def test_detailed_series_layout(spark):
                                          "reading DOUBLE, activity DOUBLE, means ARRAY<DOUBLE>, temperature DOUBLE")
     (line,) = text.detailed_series_lines(frame).first()
     assert line == "7|3|2024-02-29 1:00:00|0.500000|0.600000|0.400000|0.300000|-2.000000"
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("f.csv", 1, LINES[0][0])], "file_name STRING, line_no INT, line STRING")
+    plan = files.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
