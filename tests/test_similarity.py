@@ -122,3 +122,10 @@ def test_closest_reference_over_blocks_equals_brute_force(spark, monkeypatch):
     for qid, vec in asked:
         distance, rid = min((float(np.linalg.norm(np.array(vec) - np.array(other))), i) for i, _, other in known)
         assert found[qid][0] == rid and abs(found[qid][1] - distance) < 1e-12
+
+
+def test_stored_profiles_are_compared_in_blocks(spark):
+    schema = "BIGINT, means ARRAY<DOUBLE>"
+    learned, stored = (spark.createDataFrame([(1, [0.5] * 24)], f"{key} {schema}") for key in ("meter_id", "profile_id"))
+    found = similarity.nearest_activity_profile(learned, stored)
+    assert "closest_in_blocks" in found._jdf.queryExecution().optimizedPlan().toString()
