@@ -9,8 +9,9 @@ This is the least-squares solution with one variance per series.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadshape.operators.estimation import WEEK, forecast
@@ -22,6 +23,10 @@ STATION = ["station_id"]
 #: The part of a feeder that one station's meters are on; a few feeders serve two stations.
 SECTION = ["station_id", "feeder"]
 METER = ["station_id", "feeder", "meter_id"]
+#: What the hours of meters add up to in their totals.
+SUMMED = ["surplus", "usual", "temperature"]
+#: Meters whose hours one task sorts and sums; bounds its memory.
+METERS_PER_TASK = 200
 #: Series that never change still get a variance, so that weights stay defined.
 SMALLEST_VARIANCE = 1e-9
 
@@ -34,19 +39,32 @@ def load_series(clean: DataFrame, registry: DataFrame) -> DataFrame:
     on the feed's last day, so that each meter is forecast from what it reported last.
     """
     metered = registry.where(F.col("removed_date").isNull()).select(*METER)
-    behind = F.datediff("read_date", F.max("read_date").over(Window.partitionBy("meter_id")))
-    rows = clean.withColumn("read_date", F.date_add(F.lit(last_day(clean)), behind)).join(metered, "meter_id")
-    own = Window.partitionBy(*GROUP_KEY)
+    # The meters of a section share a task, so neither their own figures nor the section's sums need another shuffle.
+    tasks = math.ceil(max(metered.count(), 1) / METERS_PER_TASK)
+    rows = clean.join(metered, "meter_id").repartition(tasks, *SECTION).sortWithinPartitions(*METER, "hour")
+    behind = F.datediff("read_date", F.max("read_date").over(Window.partitionBy(*METER)))
+    own = Window.partitionBy(*METER, "hour")
     usual = F.avg("reading").over(own)
     # Spread over a meter's rows, its usual load adds up to itself again when all rows of an hour of day are summed.
-    rows = rows.withColumns({"surplus": F.col("reading") - usual, "usual": usual / F.count("*").over(own)})
-    names = [F.struct(*(F.when(F.lit(c in level), F.col(c)).alias(c) for c in METER)) for level in (STATION, SECTION, METER)]
-    sums = (
-        rows.select(F.explode(F.array(*names)).alias("meter_id"), *TIME, "surplus", "usual", "temperature")
-        .groupBy("meter_id", *TIME)
-        .agg(F.sum("surplus").alias("surplus"), F.sum("usual").alias("usual"), F.avg("temperature").alias("temperature"))
+    rows = rows.withColumn("read_date", F.date_add(F.lit(last_day(clean)), behind))
+    spread = rows.withColumns({"surplus": F.col("reading") - usual, "usual": usual / F.count("*").over(own)})
+    sections = spread.groupBy(*SECTION, *TIME).agg(*(F.sum(c).alias(c) for c in SUMMED), F.count("temperature").alias("measured"))
+    stations = sections.groupBy(*STATION, *TIME).agg(*(F.sum(c).alias(c) for c in (*SUMMED, "measured")))
+    meters = rows.select(series_name(METER), *TIME, "reading", "temperature")
+    return meters.unionByName(total_load(sections, SECTION)).unionByName(total_load(stations, STATION))
+
+
+def total_load(sums: DataFrame, level: list[str]) -> DataFrame:
+    """The series of totals, in which a meter without a reading counts with its usual load."""
+    usual = F.sum("usual").over(Window.partitionBy(*level, "hour"))
+    return sums.select(
+        series_name(level), *TIME, (F.col("surplus") + usual).alias("reading"), (F.col("temperature") / F.col("measured")).alias("temperature")
     )
-    return sums.select("meter_id", *TIME, (F.col("surplus") + F.sum("usual").over(own)).alias("reading"), "temperature")
+
+
+def series_name(level: list[str]) -> Column:
+    """Station, feeder and meter of a series as its ``meter_id``, null below its ``level``."""
+    return F.struct(*((F.col(c) if c in level else F.lit(None)).alias(c) for c in METER)).alias("meter_id")
 
 
 def last_day(clean: DataFrame) -> dt.date | None:
@@ -67,7 +85,7 @@ def forecast_next_week(series: DataFrame) -> DataFrame:
         "usual": F.avg("reading"),
         "lowest": F.min("reading"),
         "highest": F.max("reading"),
-        "recent": F.max(F.struct("read_date", "reading", "lag1", "lag2")),
+        "recent": F.struct(*(F.max_by(c, "read_date").alias(c) for c in ("reading", "lag1", "lag2"))),
         "outside": F.coalesce(F.avg(F.when(recent, F.col("temperature"))), F.avg("temperature")),
         "variance": F.greatest(F.coalesce(F.avg(change * change), F.lit(0.0)), F.lit(SMALLEST_VARIANCE)),
     }

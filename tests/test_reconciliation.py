@@ -69,3 +69,9 @@ def test_forecasts_add_up_and_totals_gain_from_them(spark):
     alone = {(r.read_date - DAY).days - days: r.load for r in own.where("feeder IS NULL").collect()}
     together = np.mean([abs(sums["station"][d][0] - truth[d]) for d in range(7)])
     assert together <= np.mean([abs(alone[d] - truth[d]) for d in range(7)]) * 1.05
+
+
+def test_totals_do_not_copy_the_readings(spark):
+    clean = spark.createDataFrame([(1, DAY, 5, 1.0, 10.0)], "meter_id BIGINT, read_date DATE, hour INT, reading DOUBLE, temperature DOUBLE")
+    series = reconciliation.load_series(clean, spark.createDataFrame([(1, 7, "A", None)], REGISTRY))
+    assert "Generate" not in series._jdf.queryExecution().optimizedPlan().toString() and series.count() == 3
