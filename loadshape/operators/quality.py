@@ -107,20 +107,21 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def meter_history(clean: DataFrame) -> DataFrame:
-    """First and last date with a clean row per meter."""
-    return clean.groupBy("meter_id").agg(F.min("read_date").alias("first_date"), F.max("read_date").alias("last_date"))
+def missing_hours(valid: DataFrame) -> DataFrame:
+    """Present and missing hours per meter and date of its history, days without rows included.
 
-
-def missing_hours(clean: DataFrame) -> DataFrame:
-    """Present and missing hours per meter and date of its history, days without rows included."""
-    calendar = meter_history(clean).select(
-        "meter_id", F.explode(F.sequence("first_date", "last_date")).alias("read_date")
-    )
-    present = clean.groupBy("meter_id", "read_date").agg(F.count(F.lit(1)).alias("_p"))
-    joined = calendar.join(present, ["meter_id", "read_date"], "left")
-    p = F.coalesce(F.col("_p"), F.lit(0)).cast("int")
-    return joined.select("meter_id", "read_date", p.alias("present"), (F.lit(HOURS) - p).alias("missing"))
+    Repeats and corrections count once, so ``valid`` may be the feed's valid rows as they came. Each meter-day
+    shrinks to one bit per hour before it is shuffled, and the days without rows are those before the meter's next one.
+    """
+    hours = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour")))
+    days = valid.filter(F.col("read_date").isNotNull()).groupBy("meter_id", "read_date").agg(F.bit_count(hours).alias("_p"))
+    following = F.lead("read_date").over(Window.partitionBy("meter_id").orderBy("read_date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("read_date"))
+    calendar = days.withColumn("_last", last).select(
+        "meter_id", F.col("read_date").alias("_day"), "_p", F.explode(F.sequence("read_date", "_last")).alias("read_date")
+    )
+    p = F.when(F.col("read_date") == F.col("_day"), F.col("_p")).otherwise(0).cast("int")
+    return calendar.select("meter_id", "read_date", p.alias("present"), (F.lit(HOURS) - p).alias("missing"))
 
 
 def slot_index(date_col: str = "read_date", hour_col: str = "hour") -> Column:
