@@ -61,12 +61,26 @@ def date_folders(table: str, versions: DataFrame) -> list[str]:
 
 def replace_dates(rows: DataFrame, table: str) -> None:
     """Make ``rows`` the whole content of the dates that they have; other dates stay."""
-    spark = rows.sparkSession
+    make_current(rows.sparkSession, table, write_version(rows, table))
+
+
+def write_version(rows: DataFrame, table: str) -> str:
+    """Write ``rows`` as a new version of the dates that they have and return its name; readers don't follow it yet."""
     version = f"v{uuid.uuid4().hex}"
-    folder = f"{table}/rows/version={version}"
-    rows.hint("rebalance", "read_date").write.partitionBy("read_date").parquet(folder)
-    written = try_read(spark, folder)
-    if written is None or "read_date" not in written.columns:
+    rows.hint("rebalance", "read_date").write.partitionBy("read_date").parquet(f"{table}/rows/version={version}")
+    return version
+
+
+def read_version(spark: SparkSession, table: str, version: str) -> DataFrame | None:
+    """All rows of one version; None if it has none."""
+    written = try_read(spark, f"{table}/rows/version={version}")
+    return None if written is None or "read_date" not in written.columns else written
+
+
+def make_current(spark: SparkSession, table: str, version: str) -> None:
+    """Let readers follow ``version`` for the dates that it has. Doing so again changes nothing."""
+    written = read_version(spark, table, version)
+    if written is None:
         return
     commits = try_read(spark, f"{table}/commits")
     number = 0 if commits is None else (commits.agg(F.max("number")).first()[0] or 0) + 1

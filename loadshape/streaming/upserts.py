@@ -11,7 +11,7 @@ every batch step is written to be safe to run twice:
 * side tables (quarantine, late rows) are written per batch id with
   overwrite, so a replay replaces its own earlier attempt;
 * derived state (hourly statistics) is kept per batch id and computed
-  only from that of the batch before and the batch's stored change set.
+  only from that of the batch before and the readings that the batch's merge changed.
 
 Only the ``read_date`` partitions a batch touches are written, as a new version that a
 commit record then makes current (``loadshape.sources.versions``). A stop in between loses nothing.
@@ -21,12 +21,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape import schemas
-from loadshape.operators.cleaning import PAYLOAD, SLOT_KEY, clean_readings, latest_per_slot, quarantine_rows, valid_rows
-from loadshape.sources.versions import current_versions, last_part, read_dates, read_part, replace_dates, write_part
+from loadshape.operators.cleaning import PAYLOAD, SLOT_KEY, latest_per_slot, quarantine_rows, valid_rows
+from loadshape.sources.versions import (
+    current_versions,
+    last_part,
+    make_current,
+    read_dates,
+    read_part,
+    read_version,
+    replace_dates,
+    write_part,
+    write_version,
+)
 
 CURATED_COLUMNS = ["meter_id", "read_date", "hour", "reading", "temperature", "station_id", "flag", "received_at"]
 STATS_KEY = ["meter_id", "hour"]
@@ -148,13 +158,10 @@ def close_days(spark: SparkSession, open_rows: str, daily: str, high_water) -> N
         replace_dates(daily_totals(read_dates(spark, open_rows, closing)), daily)
 
 
-def moments(values: DataFrame, value: str, prefix: str) -> DataFrame:
-    """Count, mean and sum of squared deviations of ``value`` per (meter_id, hour)."""
-    return values.groupBy(*STATS_KEY).agg(
-        F.count(F.lit(1)).cast("double").alias(f"{prefix}n"),
-        F.avg(value).alias(f"{prefix}mean"),
-        (F.var_pop(value) * F.count(F.lit(1))).alias(f"{prefix}m2"),
-    )
+def moments(value: str, prefix: str) -> list[Column]:
+    """Count, mean and sum of squared deviations of the rows that have a ``value``."""
+    n = F.count(value).cast("double")
+    return [n.alias(f"{prefix}n"), F.avg(value).alias(f"{prefix}mean"), (F.var_pop(value) * n).alias(f"{prefix}m2")]
 
 
 def apply_changes(stats: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -163,14 +170,13 @@ def apply_changes(stats: DataFrame | None, changes: DataFrame) -> DataFrame:
     Uses the pairwise update and its inverse for means and sums of squared
     deviations, so a correction replaces the value it supersedes.
     """
-    added = moments(changes, "new_reading", "a_")
-    removed = moments(changes.filter(F.col("old_reading").isNotNull()), "old_reading", "r_")
+    changed = changes.groupBy(*STATS_KEY).agg(*moments("reading", "a_"), *moments("replaced", "r_"))
     spark = changes.sparkSession
     if stats is None:
         stats = spark.createDataFrame([], "meter_id BIGINT, hour INT, n DOUBLE, mean DOUBLE, m2 DOUBLE")
     z = F.lit(0.0)
     joined = (
-        stats.join(added, STATS_KEY, "full_outer").join(removed, STATS_KEY, "full_outer")
+        stats.join(changed, STATS_KEY, "full_outer")
         .select(
             *STATS_KEY,
             *[F.coalesce(F.col(c), z).alias(c) for c in
@@ -202,42 +208,49 @@ def apply_changes(stats: DataFrame | None, changes: DataFrame) -> DataFrame:
     ).filter(F.col("n") > 0)
 
 
-def change_set(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Keys whose curated row the batch replaces: (meter_id, hour, old_reading, new_reading)."""
-    incoming = clean_readings(batch)
-    current = read_dates(spark, table, incoming)
-    if current is None:
-        return incoming.select(*STATS_KEY, F.lit(None).cast("double").alias("old_reading"),
-                               F.col("reading").alias("new_reading"))
-    stored = current.select(
-        *SLOT_KEY, F.struct(*PAYLOAD).alias("old")
-    )
-    joined = incoming.select(*SLOT_KEY, F.struct(*PAYLOAD).alias("new")).join(stored, SLOT_KEY, "left")
-    newer = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    return joined.filter(newer).select(
-        *STATS_KEY, F.col("old.reading").alias("old_reading"), F.col("new.reading").alias("new_reading")
-    )
+def merge_batch(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """The whole dates that the valid ``rows`` touch, merged as by :func:`upsert_latest`.
+
+    ``replaced`` is the reading that the table held before for the same meter, date and hour; null if it held none.
+    """
+    merged = rows.select(*CURATED_COLUMNS, F.lit(None).cast("double").alias("replaced"))
+    current = read_dates(spark, table, rows)
+    if current is not None:
+        merged = merged.unionByName(current.select(*CURATED_COLUMNS, F.col("reading").alias("replaced")))
+    latest = merged.groupBy(*SLOT_KEY).agg(F.max(F.struct(*PAYLOAD)).alias("row"), F.max("replaced").alias("replaced"))
+    return latest.select(*SLOT_KEY, "row.*", "replaced")
+
+
+def changed_readings(spark: SparkSession, table: str, version: str) -> DataFrame:
+    """Readings of a merged version that are new or differ from the one ``replaced``."""
+    merged = read_version(spark, table, version)
+    if merged is None:
+        return spark.createDataFrame([], "meter_id BIGINT, hour INT, reading DOUBLE, replaced DOUBLE")
+    return merged.filter(~F.col("reading").eqNullSafe(F.col("replaced"))).select(*STATS_KEY, "reading", "replaced")
 
 
 def stream_hourly_stats(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep per-meter, per-hour reading statistics up to date from the stream.
 
-    Per batch: (1) the change set against the curated table under
-    ``root/curated`` is computed once and stored under ``root/changes``;
-    (2) the batch is merged into the curated table; (3) new statistics are
-    computed from those of the batch before and the stored change set. A batch
-    that is repeated after a stop takes up what it had finished. Returns the
-    latest statistics: meter_id, hour, n, mean, stddev (population).
+    Per batch: (1) the dates that it touches are merged and written as a new
+    version of the curated table under ``root/curated``, each row with the reading
+    it replaces, and the version is recorded under ``root/merges``; (2) the version
+    becomes the current one; (3) new statistics are computed from those of the batch
+    before and the version's changed readings. A batch that is repeated after a stop
+    takes up what it had finished. Returns the latest statistics: meter_id, hour, n,
+    mean, stddev (population).
     """
-    curated, changes, stats = f"{root}/curated", f"{root}/changes", f"{root}/stats"
+    curated, merges, stats = f"{root}/curated", f"{root}/merges", f"{root}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if read_part(spark, changes, batch_id) is None:
-            write_part(change_set(spark, curated, batch), changes, batch_id)
-        upsert_latest(spark, curated, valid_rows(batch))
+        if read_part(spark, merges, batch_id) is None:
+            written = write_version(merge_batch(spark, curated, valid_rows(batch)), curated)
+            write_part(spark.range(1).select(F.lit(written).alias("version")), merges, batch_id)
+        version = read_part(spark, merges, batch_id).first().version
+        make_current(spark, curated, version)
         if read_part(spark, stats, batch_id) is None:
             previous = read_part(spark, stats, batch_id - 1)
-            write_part(apply_changes(previous, read_part(spark, changes, batch_id)), stats, batch_id)
+            write_part(apply_changes(previous, changed_readings(spark, curated, version)), stats, batch_id)
 
     run_batches(feed_stream(spark, source, files_per_batch), handle, checkpoint=f"{root}/checkpoint")
     final = last_part(spark, stats)

@@ -199,3 +199,22 @@ def test_stream_daily_energy_in_two_runs_equals_one(spark, sf0001):
     want = upserts.daily_totals(cleaning.clean_readings(raw.filter(upserts.on_time())))
     rounded = lambda df: df.select("meter_id", "read_date", F.round("energy", 6), "n_hours")
     assert same(rounded(got), rounded(want))
+
+
+def test_merged_rows_tell_which_reading_they_replace(spark):
+    table = fresh(spark, "curated")
+
+    def rows(*values):
+        slots = ", ".join(f"(1L, DATE'2024-01-0{day}', {hour}, {reading}D, TIMESTAMP'2024-01-0{day + 1} 0{at}:00:00')" for day, hour, reading, at in values)
+        return spark.sql(f"SELECT *, 5D AS temperature, 7L AS station_id, 'ok' AS flag FROM VALUES {slots} AS t(meter_id, read_date, hour, reading, received_at)")
+
+    def merge(*values):
+        version = versions.write_version(upserts.merge_batch(spark, table, rows(*values)), table)
+        versions.make_current(spark, table, version)
+        return sorted((r.hour, r.reading, r.replaced) for r in upserts.changed_readings(spark, table, version).collect())
+
+    assert merge((1, 0, 1.0, 1), (1, 1, 2.0, 1), (1, 2, 3.0, 5), (2, 3, 4.0, 1)) == [(0, 1.0, None), (1, 2.0, None), (2, 3.0, None), (3, 4.0, None)]
+    # A correction, a repeat, a row older than the stored one, and a new hour.
+    assert merge((1, 0, 1.5, 2), (1, 1, 2.0, 1), (1, 2, 9.0, 4), (1, 4, 6.0, 1)) == [(0, 1.5, 1.0), (4, 6.0, None)]
+    kept = versions.read_dates(spark, table).collect()
+    assert sorted((r.hour, r.reading) for r in kept) == [(0, 1.5), (1, 2.0), (2, 3.0), (3, 4.0), (4, 6.0)]
