@@ -14,7 +14,7 @@ from loadshape.operators import correlated_load, privacy, synthesis, weather
 from loadshape.operators.estimation import compare_series
 from loadshape.operators.cleaning import clean_readings
 from loadshape.operators.similarity import average_day_shapes
-from loadshape.plans.common import READING_COLUMNS, publish
+from loadshape.plans.common import READING_COLUMNS, clean_from_folder, publish
 from loadshape.session import fresh_path
 from loadshape.sources import tables
 from loadshape.sources.profiles import read_activity_profiles, read_temperature_trace, select_trace
@@ -245,7 +245,7 @@ def anonymise_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
     The table to share is written beside the result. It holds one profile per group and no meter ids.
     """
-    learned = learning_ops.learn_profiles(clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS))
+    learned = learning_ops.learn_profiles(clean_from_folder(spark, folder, by_meter=True))
     learned = publish(learned, fresh_path(spark, "profiles"))
     grouped = publish(privacy.anonymise_profiles(learned), fresh_path(spark, "grouped-profiles"))
     shared = grouped.groupBy("group_id").agg(F.any_value("means").alias("means"), F.any_value("stddevs").alias("stddevs"))

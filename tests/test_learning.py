@@ -166,3 +166,12 @@ def test_models_are_solved_once_for_all_rows_of_a_meter_and_hour(spark):
     for row in found:
         want = PLANTED_B if row.meter_id == 7 else [0.0] * 7
         assert [row[c] for c in profiles.COEFFICIENTS] == pytest.approx(want, abs=1e-6)
+
+
+def test_readings_gathered_by_meter_are_shuffled_once(spark, sf001):
+    raw = tables.meter_readings(spark, sf001)
+    clean = cleaning.clean_readings(raw, ["reading", "temperature"], by_meter=True)
+    fitted = profiles.readings_with_models(clean)
+    assert fitted._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    expected = cleaning.clean_readings(raw, ["reading", "temperature"])
+    assert clean.exceptAll(expected).isEmpty() and expected.exceptAll(clean).isEmpty()
