@@ -128,7 +128,8 @@ def incremental_learn_profiles(spark: SparkSession, folder: str, cutoff: dt.date
     """Learn profiles from rows received up to ``cutoff``, then refresh them with the rest."""
     raw = tables.meter_readings(spark, folder)
     first_load = raw.filter(F.col("received_at") <= F.lit(cutoff))
-    previous = publish(profiles.learn_profiles(clean_readings(first_load, READING_COLUMNS)), fresh_path(spark, "profiles"))
+    clean = clean_readings(first_load, READING_COLUMNS, by_meter=True)
+    previous = publish(profiles.learn_profiles(clean), fresh_path(spark, "profiles"))
     return refresh_profiles(
         spark, raw, previous, cutoff, fresh_path(spark, "profiles"), fresh_path(spark, "profiles-mark")
     )
