@@ -177,7 +177,7 @@ def grow_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Learn profiles from the feed, publish them, and generate a week for as many new meters as
     the registry holds from the learned profiles and the first trace."""
     raw = tables.meter_readings(spark, folder)
-    learned = publish(learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS)), fresh_path(spark, "profiles"))
+    learned = publish(learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS, by_meter=True)), fresh_path(spark, "profiles"))
     n_meters = max(1, tables.meter_registry(spark, folder).count())
     return generate_series_to(
         spark, learned, tables.temperature_traces(spark, folder), fresh_path(spark, "series"),
@@ -255,7 +255,7 @@ def anonymise_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Which synthetic meters still resemble the household they were grown from more than any other."""
-    activity = learning_ops.activity_load(clean_readings(tables.meter_readings(spark, folder), READING_COLUMNS))
+    activity = learning_ops.activity_load(clean_from_folder(spark, folder, by_meter=True))
     hourly = activity.groupBy("meter_id", "hour").agg(
         F.avg("activity").alias("mean"), F.stddev_pop("activity").alias("stddev"), F.avg("reading").alias("load")
     )

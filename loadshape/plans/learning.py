@@ -52,19 +52,19 @@ def complete_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean reading with the coefficients of its meter-hour model."""
-    act = profiles.activity_load(clean_from_folder(spark, folder))
+    act = profiles.activity_load(clean_from_folder(spark, folder, by_meter=True))
     return act.select("meter_id", "read_date", "hour", "reading", "temperature", *MODEL_COLUMNS)
 
 
 def activity_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean reading with the fitted weather share removed."""
-    act = profiles.activity_load(clean_from_folder(spark, folder))
+    act = profiles.activity_load(clean_from_folder(spark, folder, by_meter=True))
     return act.select("meter_id", "read_date", "hour", "reading", "activity")
 
 
 def hourly_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and population standard deviation of activity per meter and hour."""
-    return profiles.hourly_stats(profiles.activity_load(clean_from_folder(spark, folder)))
+    return profiles.hourly_stats(profiles.activity_load(clean_from_folder(spark, folder, by_meter=True)))
 
 
 def assemble_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def assemble_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def learn_profiles_to(spark: SparkSession, readings_path: str, target: str) -> DataFrame:
     """Learn profiles from the feed at ``readings_path`` and publish them at ``target``."""
     raw = tables.read_table(spark, readings_path, "meter_readings")
-    return publish(profiles.learn_profiles(clean_readings(raw, READING_COLUMNS)), target)
+    return publish(profiles.learn_profiles(clean_readings(raw, READING_COLUMNS, by_meter=True)), target)
 
 
 def learn_profiles(spark: SparkSession, folder: str) -> DataFrame:
