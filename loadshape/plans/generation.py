@@ -338,7 +338,7 @@ def read_temperature_trace_job(spark: SparkSession, folder: str) -> DataFrame:
 def export_profiles_text(spark: SparkSession, folder: str) -> DataFrame:
     """Learn profiles from the feed and write them as pipe-separated text lines."""
     raw = tables.meter_readings(spark, folder)
-    learned = learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS))
+    learned = learning_ops.learn_profiles(clean_readings(raw, READING_COLUMNS, by_meter=True))
     target = fresh_path(spark, "profiles-text")
     write_lines(profile_lines(learned), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
